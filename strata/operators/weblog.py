@@ -166,32 +166,36 @@ def invalid_line_report(
     return _count_records(invalid_reason(parsed), ["reason"], "records", key)
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketches: 1%, well
-# inside the 5% error budget of the estimate reports.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches (log2 of the register count): 2^14 registers
+# give about 0.8% relative standard error, well inside a 5% budget. Small groups
+# stay in the sketch's exact list mode.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Mergeable HyperLogLog estimate of distinct values of ``col``, at least 1."""
+    return F.greatest(F.lit(1), F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)))
 
 
 def approx_page_unique_ips(
-    parsed: DataFrame, pages: Sequence[str], rsd: float = APPROX_RSD
+    parsed: DataFrame, pages: Sequence[str], lg_k: int = SKETCH_LG_K
 ) -> DataFrame:
     """``(request, ips_estimate)``: sketched distinct addresses per listed page.
 
-    Each task builds a HyperLogLog++ sketch per page and only sketches are
+    Each task builds a HyperLogLog sketch per page and only sketches are
     shuffled, so the state per page is fixed whatever the traffic.
     """
     return (
         filter_pages(parsed, pages)
         .groupBy("request")
-        .agg(F.greatest(F.lit(1), F.approx_count_distinct("remote_addr", rsd)).alias("ips_estimate"))
+        .agg(approx_distinct("remote_addr", lg_k).alias("ips_estimate"))
     )
 
 
-def approx_hourly_unique_ips(parsed: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_hourly_unique_ips(parsed: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``(hour, ips_estimate)``: sketched distinct addresses per hour bucket."""
     timed = with_log_time(valid_requests(parsed)).where(F.col("hour").isNotNull())
-    return timed.groupBy("hour").agg(
-        F.greatest(F.lit(1), F.approx_count_distinct("remote_addr", rsd)).alias("ips_estimate")
-    )
+    return timed.groupBy("hour").agg(approx_distinct("remote_addr", lg_k).alias("ips_estimate"))
 
 
 def heavy_pages(
