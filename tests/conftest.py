@@ -66,6 +66,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value, places):
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(), places)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
@@ -74,8 +76,6 @@ def _norm(value, places):
         return tuple(_norm(v, places) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, places)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return _norm(tuple(value), places)
     if hasattr(value, "to_pydatetime"):
         return value.to_pydatetime().replace(tzinfo=None)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
