@@ -8,6 +8,10 @@ The iterative job keeps its state in written tables below its output folder:
 * ``params`` – damping, rounding and node count of the run;
 * ``result`` – the normalised ranks.
 
+The first four live in ``runs/<digest>``, where the digest names the input
+files (paths, sizes and modification times), so a rerun over unchanged input
+resumes and a run over changed input starts from step 0.
+
 Every step reads the previous step's table, so the lineage never grows, a
 lost executor only recomputes one step, and a stopped run resumes from the
 last step whose write completed, with the same result as an uninterrupted run.
@@ -23,7 +27,7 @@ from strata.config import work_dir
 from strata.functions.numbers import fixed_decimals
 from strata.operators import graph as ops
 from strata.plans.common import input_paths, load_sql, persist_table
-from strata.sources.files import is_complete
+from strata.sources.files import input_fingerprint, is_complete
 from strata.sources.sinks import read_text_lines, write_table, write_text_lines
 from strata.sources.tables import read_table
 
@@ -97,8 +101,11 @@ def run_ranks(
 def _pagerank(spark, tables_dir, name, out_dir, start, scale=None, iterations=ITERATIONS):
     root = work_dir(spark, name, out_dir=out_dir)
     inputs = input_paths(tables_dir, *INPUTS)
+    # Step tables are kept per input version: a rerun over the same files
+    # resumes, a run over changed files starts afresh in its own folder.
+    steps_root = f"{root}/runs/{input_fingerprint(spark, inputs)}"
     final = run_ranks(
-        spark, _follows(spark, tables_dir), start, root, iterations=iterations, scale=scale, inputs=inputs
+        spark, _follows(spark, tables_dir), start, steps_root, iterations=iterations, scale=scale, inputs=inputs
     )
     return persist_table(spark, ops.normalize(final), f"{root}/result", inputs)
 
