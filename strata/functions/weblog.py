@@ -22,9 +22,7 @@ MIN_TOKENS = 12
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 # dd/MMM/yyyy:HH:mm:ss with two-digit fields, a four-digit year and nothing else.
-LOG_TIME_PATTERN = (
-    r"^([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-)
+LOG_TIME_PATTERN = r"^[0-9]{2}/(" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Hour bucket format of the traffic reports.
 HOUR_KEY_FORMAT = "yyyyMMddHH"
@@ -68,25 +66,19 @@ def log_timestamp(time_local: Column) -> Column:
     Parsing is strict: two-digit day, hour, minute and second, a four-digit
     year and a capitalised English month. Impossible values such as day 32,
     hour 24 or second 60 give null rather than rolling over. The zone offset
-    is a separate token and is ignored.
+    is a separate token and is ignored. One pattern match checks the layout;
+    the fields are then cut at their fixed positions.
     """
 
-    def part(idx: int) -> Column:
-        return F.regexp_extract(time_local, LOG_TIME_PATTERN, idx)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(time_local, pos, length).try_cast("int")
 
-    month_no = (F.instr(F.lit("".join(MONTHS)), part(2)) + 2) / 3
-    hour, minute, second = part(4).cast("int"), part(5).cast("int"), part(6).cast("int")
+    month_no = ((F.instr(F.lit("".join(MONTHS)), F.substring(time_local, 4, 3)) + 2) / 3).cast("int")
+    hour, minute, second = part(13, 2), part(16, 2), part(19, 2)
     in_range = (hour < 24) & (minute < 60) & (second < 60)
     return F.when(
         time_local.rlike(LOG_TIME_PATTERN) & in_range,
-        F.try_make_timestamp_ntz(
-            part(3).cast("int"),
-            month_no.cast("int"),
-            part(1).cast("int"),
-            hour,
-            minute,
-            second,
-        ),
+        F.try_make_timestamp_ntz(part(8, 4), month_no, part(1, 2), hour, minute, second),
     )
 
 

@@ -43,8 +43,19 @@ PARSED_FIELDS = (
 
 
 def distinct_records(df: DataFrame, key: Sequence[str] | None = RECORD_KEY) -> DataFrame:
-    """One row per record key; identity when ``key`` is None."""
-    return df if key is None else df.dropDuplicates(list(key))
+    """One row per record; identity when ``key`` is None.
+
+    ``df`` must hold the key and only columns determined by the record.
+    Copies of a record are identical, so a plain ``distinct`` over those
+    columns drops them: a hash aggregate with no per-group buffers, computed
+    partially in every task.
+    """
+    if key is None:
+        return df
+    missing = set(key) - set(df.columns)
+    if missing:
+        raise ValueError(f"record key columns missing: {sorted(missing)}")
+    return df.distinct()
 
 
 def parse_access_log(log: DataFrame, line: str = "line") -> DataFrame:
@@ -53,10 +64,14 @@ def parse_access_log(log: DataFrame, line: str = "line") -> DataFrame:
     ``valid`` is true exactly when the line has at least 12 tokens and a
     numeric status below 400; it is never null. Other columns are kept.
     """
-    tokens = log_tokens(F.col(line))
+    # A one-element generator splits each line once. Filters that the
+    # optimizer pushes below the field projection then read the tokens
+    # instead of splitting the line again for every field they mention.
+    split = log.select("*", F.explode(F.array(log_tokens(F.col(line)))).alias("_tokens"))
+    tokens = F.col("_tokens")
     fields = log_fields(tokens)
-    return log.select(
-        "*",
+    return split.select(
+        *log.columns,
         *[fields[name].alias(name) for name in PARSED_FIELDS],
         F.size(tokens).alias("n_tokens"),
         fields["valid"].alias("valid"),
