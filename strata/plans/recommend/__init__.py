@@ -1,13 +1,13 @@
 """Recommender jobs over the ``ratings`` table (``user_id, item_id, pref, rated_at``).
 
-The full job runs the recommender's stages as written tables: the working
-ratings, the user preference vectors, the item co-occurrence and the scores.
-Each stage reads the table the previous one wrote, so a failed run restarts
-from written data rather than from the raw input.
+The full job writes the recommender's stages as tables: the user preference
+vectors, the item co-occurrence and the scores; the scores are computed from
+the written co-occurrence table.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,20 +65,29 @@ def recommend(
 ) -> DataFrame:
     """Run the recommender and return the written scores.
 
-    Stages: working ratings → user vectors → co-occurrence → scores, each
-    written below ``out_dir`` and replaced on every run. ``users`` (a
-    predicate on ``user_id``) limits who is scored; co-occurrence always
-    comes from every user's ratings. ``weight='s'`` sums every rating row
-    instead of taking the largest preference per item.
+    Stages: user vectors → co-occurrence → scores, each written below
+    ``out_dir`` and replaced on every run. ``users`` (a predicate on
+    ``user_id``) limits who is scored; co-occurrence always comes from every
+    user's ratings. ``weight='s'`` sums every rating row instead of taking
+    the largest preference per item.
+
+    The rated rows are hash-partitioned by user once and kept: the vectors
+    (grouped by user), the per-item counts (grouped by user and item) and
+    the self-join on the user all find their input already partitioned, so
+    the ratings cross the network once.
     """
     root = work_dir(spark, "recommend", out_dir=out_dir)
     inputs = input_paths(tables_dir, "ratings")
-    vectors = persist_table(spark, ops.user_vectors(_rows(spark, tables_dir)), f"{root}/user_vectors", inputs)
-    items = ops.user_items(ops.vector_rows(vectors))
-    cooc = persist_table(spark, ops.item_cooccurrence(items), f"{root}/cooccurrence", inputs)
-    if users is not None:
-        items = items.where(users)
-    return persist_table(spark, ops.scores(items, cooc, weight), f"{root}/scores", inputs)
+    rows = _rows(spark, tables_dir).repartition("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        persist_table(spark, ops.user_vectors(rows), f"{root}/user_vectors", inputs)
+        items = ops.user_items(rows)
+        cooc = persist_table(spark, ops.item_cooccurrence(items), f"{root}/cooccurrence", inputs)
+        if users is not None:
+            items = items.where(users)
+        return persist_table(spark, ops.scores(items, cooc, weight), f"{root}/scores", inputs)
+    finally:
+        rows.unpersist()
 
 
 def recommend_for_users(
