@@ -95,7 +95,7 @@ def run_ranks(
             write_table(ops.rank_step(by_src, ranks, n_nodes, d, scale), step_path(k), inputs=inputs)
     finally:
         by_src.unpersist()
-    return spark.read.parquet(step_path(iterations))
+    return spark.read.parquet(step_path(iterations)).select("id", "rank")
 
 
 def _pagerank(spark, tables_dir, name, out_dir, start, scale=None, iterations=ITERATIONS):
@@ -131,7 +131,7 @@ def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = _start(spark, tables_dir)
     nodes = ops.graph_nodes(follows, start.select("id"))
     n_nodes = nodes.agg(F.count(F.lit(1))).scalar()
-    return ops.rank_step(ops.link_weights(follows), ops.start_ranks(nodes, start), n_nodes)
+    return ops.rank_step(ops.link_weights(follows), ops.start_ranks(nodes, start), n_nodes).select("id", "rank")
 
 
 def transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,6 +161,7 @@ def test_leaky_graph_step_and_final(spark, leaky, out_dir):
     weights = graph.link_weights(leaky)
     nodes = graph.graph_nodes(leaky)
     one = as_dict(graph.rank_step(weights, graph.start_ranks(nodes), 3), "id", "rank")
+    assert as_dict(nodes, "id", "has_out") == {1: True, 2: True, 3: False}
     assert one == pytest.approx({1: 0.95, 2: 0.383333, 3: 0.383333}, abs=1e-6)
     final = graph.normalize(graph_jobs.run_ranks(spark, leaky, None, f"{out_dir}/plain"))
     assert as_dict(final, "id", "rank") == pytest.approx({1: 0.431787, 2: 0.284106, 3: 0.284106}, abs=1e-6)
