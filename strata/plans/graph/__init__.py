@@ -164,7 +164,7 @@ def rank_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 # Queries with a DuckDB statement of their result.
-REFERENCE_SQL_QUERIES = (
+EXPECTED_SQL_QUERIES = (
     "pagerank",
     "pagerank_uniform_start",
     "pagerank_rounded_steps",
@@ -176,6 +176,6 @@ REFERENCE_SQL_QUERIES = (
 )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of query ``name``."""
     return load_sql(__name__, name)

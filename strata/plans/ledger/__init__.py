@@ -149,7 +149,7 @@ def profit_complete_months(
 
 
 # Queries with a DuckDB statement of their result.
-REFERENCE_SQL_QUERIES = (
+EXPECTED_SQL_QUERIES = (
     "parse_ledger_lines",
     "ledger_ingest",
     "line_amounts",
@@ -163,6 +163,6 @@ REFERENCE_SQL_QUERIES = (
 )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of query ``name``."""
     return load_sql(__name__, "counted_entries") + "\n" + load_sql(__name__, name)

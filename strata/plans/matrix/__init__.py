@@ -49,9 +49,9 @@ def dense_matrix_from_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Queries with a DuckDB statement of their result.
-REFERENCE_SQL_QUERIES = ("dense_matmul", "sparse_matmul", "sparse_matmul_all_cells")
+EXPECTED_SQL_QUERIES = ("dense_matmul", "sparse_matmul", "sparse_matmul_all_cells")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of query ``name``."""
     return load_sql(__name__, "matrices") + "\n" + load_sql(__name__, name)

@@ -128,7 +128,7 @@ def score_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 # Queries with a DuckDB statement of their result.
-REFERENCE_SQL_QUERIES = (
+EXPECTED_SQL_QUERIES = (
     "stage_ratings",
     "user_vectors",
     "item_cooccurrence",
@@ -141,6 +141,6 @@ REFERENCE_SQL_QUERIES = (
 )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of query ``name``."""
     return load_sql(__name__, "rated_items") + "\n" + load_sql(__name__, name)

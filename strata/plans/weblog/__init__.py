@@ -282,7 +282,7 @@ def log_kpi_report(
 
 # Queries with a DuckDB statement of their result, over tables registered
 # as views under their own names (used by the tests as an independent check).
-REFERENCE_SQL_QUERIES = (
+EXPECTED_SQL_QUERIES = (
     "parse_access_log",
     "valid_requests",
     "filter_pages",
@@ -302,6 +302,6 @@ REFERENCE_SQL_QUERIES = (
 )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of query ``name`` (shared parsing CTEs first)."""
     return load_sql(__name__, "parsed_access_log") + "\n" + load_sql(__name__, name)

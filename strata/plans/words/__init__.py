@@ -58,7 +58,7 @@ def word_count_text_export(
 
 
 # Queries with a DuckDB statement of their result.
-REFERENCE_SQL_QUERIES = (
+EXPECTED_SQL_QUERIES = (
     "tokenize",
     "word_count",
     "sorted_word_count",
@@ -67,6 +67,6 @@ REFERENCE_SQL_QUERIES = (
 )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of query ``name``."""
     return load_sql(__name__, "corpus_words") + "\n" + load_sql(__name__, name)

@@ -23,10 +23,10 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     tables = data_dir(folder)
-    assert_same_rows(JOBS[name](spark, tables), duck(tables), ledger.reference_sql(name))
+    assert_same_rows(JOBS[name](spark, tables), duck(tables), ledger.expected_sql(name))
 
 
-def test_every_reference_statement_has_a_job():
-    assert set(ledger.REFERENCE_SQL_QUERIES) == set(JOBS)
+def test_every_expected_statement_has_a_job():
+    assert set(ledger.EXPECTED_SQL_QUERIES) == set(JOBS)

@@ -16,6 +16,6 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     tables = data_dir(folder)
-    assert_same_rows(JOBS[name](spark, tables), duck(tables), matrix.reference_sql(name))
+    assert_same_rows(JOBS[name](spark, tables), duck(tables), matrix.expected_sql(name))

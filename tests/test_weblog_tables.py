@@ -29,14 +29,14 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     tables = data_dir(folder)
     df = JOBS[name](spark, tables)
-    assert_same_rows(df, duck(tables), weblog.reference_sql(name))
+    assert_same_rows(df, duck(tables), weblog.expected_sql(name))
 
 
-def test_every_reference_statement_has_a_job():
-    assert set(weblog.REFERENCE_SQL_QUERIES) == set(JOBS)
+def test_every_expected_statement_has_a_job():
+    assert set(weblog.EXPECTED_SQL_QUERIES) == set(JOBS)
 
 
 def test_quarantine_and_requests_partition_the_records(spark):

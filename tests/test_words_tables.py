@@ -18,13 +18,13 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     tables = data_dir(folder)
-    assert_same_rows(JOBS[name](spark, tables), duck(tables), words.reference_sql(name))
+    assert_same_rows(JOBS[name](spark, tables), duck(tables), words.expected_sql(name))
 
 
 def test_distinct_estimate_within_three_percent(spark):
     tables = data_dir("sf0.01")
-    exact = duck(tables).sql(words.reference_sql("word_count")).fetchall()
+    exact = duck(tables).sql(words.expected_sql("word_count")).fetchall()
     est = words.approx_distinct_words(spark, tables).collect()[0]["distinct_estimate"]
     assert abs(est - len(exact)) <= 0.03 * len(exact)
