@@ -34,3 +34,20 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
         .join(starts, "_part")
         .select((F.col("_start") + local + 1).alias(name), *df.columns)
     )
+
+
+def sort_by_key(df: DataFrame, key: str, as_text: bool = False) -> DataFrame:
+    """``df`` in ascending key order: numeric, or by the key's text bytes (``10`` before ``2``)."""
+    col = F.col(key).cast("string") if as_text else F.col(key)
+    return df.orderBy(col.asc())
+
+
+def union_tagged(frames: dict[str, DataFrame], column: str = "source") -> DataFrame:
+    """``UNION ALL`` of several frames with the same columns, each row tagged with its name."""
+    tagged = [df.withColumn(column, F.lit(name)) for name, df in frames.items()]
+    if not tagged:
+        raise ValueError("union_tagged needs at least one frame")
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out

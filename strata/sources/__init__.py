@@ -7,6 +7,8 @@ from strata.sources.text import (
     read_dense_matrix_text,
     read_lines,
     read_tagged,
+    read_user_vectors,
+    stage_dataset,
 )
 
 __all__ = [
@@ -15,6 +17,8 @@ __all__ = [
     "read_delimited",
     "read_tagged",
     "read_dense_matrix_text",
+    "read_user_vectors",
+    "stage_dataset",
     "write_table",
     "write_text_lines",
     "read_text_lines",

@@ -114,3 +114,28 @@ def read_dense_matrix_text(spark: SparkSession, path: str) -> DataFrame:
         .otherwise(F.array().cast("array<bigint>"))
         .alias("cells"),
     )
+
+
+def stage_dataset(
+    spark: SparkSession,
+    src: str | Sequence[str],
+    dst: str,
+    schema: StructType,
+    on_error: str = "fail",
+) -> DataFrame:
+    """Load delimited text into a typed Parquet table at ``dst``, replacing it; return it.
+
+    The source is never modified; ``dst`` may not overlap it.
+    """
+    from strata.sources.sinks import write_table
+
+    sources = [src] if isinstance(src, str) else list(src)
+    write_table(read_delimited(spark, sources, schema, on_error), dst, inputs=sources)
+    return spark.read.parquet(dst)
+
+
+def read_user_vectors(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read packed ``user<TAB>item:pref,...`` lines into ``(user_id, prefs, n_ratings)``."""
+    from strata.operators.recommend import parse_vector_lines
+
+    return parse_vector_lines(read_lines(spark, paths))
