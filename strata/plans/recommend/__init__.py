@@ -72,9 +72,10 @@ def recommend(
     the largest preference per item.
 
     The rated rows are hash-partitioned by user once and kept: the vectors
-    (grouped by user), the per-item counts (grouped by user and item) and
-    the self-join on the user all find their input already partitioned, so
-    the ratings cross the network once.
+    and the per-item counts find them already grouped, and the scores are
+    partially summed per user inside each task before their shuffle. The
+    item pairs are joined on (user, bucket), which splits a user with a very
+    long history over many tasks (see ``recommend.item_pairs``).
     """
     root = work_dir(spark, "recommend", out_dir=out_dir)
     inputs = input_paths(tables_dir, "ratings")

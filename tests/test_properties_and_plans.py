@@ -175,3 +175,14 @@ def test_rank_step_needs_no_source_set(spark):
     nodes = graph.graph_nodes(follows)
     step = graph.rank_step(graph.link_weights(follows), graph.start_ranks(nodes), 3)
     assert "CartesianProduct" not in plan_text(step)
+
+
+def test_bucketed_pairs_match_plain_pairs(spark):
+    tables = data_dir("odd")
+    items = recommend.user_items(recommend.rated(read_table(spark, tables, "ratings")))
+    one_bucket = recommend.item_pairs(items, bucket_items=10**9)
+    many_buckets = recommend.item_pairs(items, bucket_items=3)
+    assert rows_of_spark(one_bucket) == rows_of_spark(many_buckets)
+    sizes = items.groupBy("user_id").count()
+    expected = sizes.agg(F.sum(F.col("count") * F.col("count"))).collect()[0][0]
+    assert many_buckets.count() == expected
