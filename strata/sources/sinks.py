@@ -64,6 +64,23 @@ def kv_line(key: Column | None, value: Column) -> Column:
     return F.concat(key.cast("string"), F.lit("\t"), value)
 
 
+def write_kv_text(
+    df: DataFrame,
+    path: str,
+    value: Column,
+    key: Column | None = None,
+    *,
+    mode: str = "overwrite",
+    inputs: Iterable[str] = (),
+) -> None:
+    """Write ``key<TAB>value`` lines (or the value alone) with an explicit save mode.
+
+    Composite values are packed by the caller, e.g. with ``concat_ws`` or
+    ``array_join``.
+    """
+    write_text_lines(df, kv_line(key, value), path, mode=mode, inputs=inputs)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read written text lines back as a ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")

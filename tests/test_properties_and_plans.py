@@ -186,3 +186,14 @@ def test_bucketed_pairs_match_plain_pairs(spark):
     sizes = items.groupBy("user_id").count()
     expected = sizes.agg(F.sum(F.col("count") * F.col("count"))).collect()[0][0]
     assert many_buckets.count() == expected
+
+
+def test_kv_text_lines(spark, out_dir):
+    from strata.sources.sinks import read_text_lines, write_kv_text
+
+    df = spark.createDataFrame([(1, "a", 2), (2, "b", 3)], "k bigint, x string, y int")
+    path = os.path.join(out_dir, "kv")
+    write_kv_text(df, path, F.concat_ws(",", "x", "y"), F.col("k"))
+    assert sorted(r["line"] for r in read_text_lines(spark, path).collect()) == ["1\ta,2", "2\tb,3"]
+    write_kv_text(df, path, F.col("x"))
+    assert sorted(r["line"] for r in read_text_lines(spark, path).collect()) == ["a", "b"]
