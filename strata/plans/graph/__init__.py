@@ -8,9 +8,10 @@ The iterative job keeps its state in written tables below its output folder:
 * ``params`` – damping, rounding and node count of the run;
 * ``result`` – the normalised ranks.
 
-The first four live in ``runs/<digest>``, where the digest names the input
-files (paths, sizes and modification times), so a rerun over unchanged input
-resumes and a run over changed input starts from step 0.
+The first four live in ``runs/v<layout>-<digest>``, where the digest names
+the input files (paths, sizes and modification times), so a rerun over
+unchanged input resumes and a run over changed input, or with another table
+layout, starts from step 0.
 
 Every step reads the previous step's table, so the lineage never grows, a
 lost executor only recomputes one step, and a stopped run resumes from the
@@ -32,6 +33,10 @@ from strata.sources.sinks import read_text_lines, write_table, write_text_lines
 from strata.sources.tables import read_table
 
 ITERATIONS = 10
+
+# Version of the step-table layout; runs written with another layout are
+# never resumed.
+STEP_LAYOUT = 2
 INPUTS = ("follows", "start_ranks")
 
 
@@ -103,7 +108,7 @@ def _pagerank(spark, tables_dir, name, out_dir, start, scale=None, iterations=IT
     inputs = input_paths(tables_dir, *INPUTS)
     # Step tables are kept per input version: a rerun over the same files
     # resumes, a run over changed files starts afresh in its own folder.
-    steps_root = f"{root}/runs/{input_fingerprint(spark, inputs)}"
+    steps_root = f"{root}/runs/v{STEP_LAYOUT}-{input_fingerprint(spark, inputs)}"
     final = run_ranks(
         spark, _follows(spark, tables_dir), start, steps_root, iterations=iterations, scale=scale, inputs=inputs
     )
