@@ -47,9 +47,18 @@ def parse_ledger_lines(files: DataFrame, path: str = "path", line: str = "line")
     """
     text = F.col(line)
     text = F.when(text.endswith("\r"), F.expr(f"substr(`{line}`, 1, length(`{line}`) - 1)")).otherwise(text)
-    fields = F.split(text, "[\t,]", -1)
+    # A one-element generator splits each line once; filters the optimizer
+    # pushes below the field projection then read the split fields instead
+    # of splitting the line again for every field they mention.
+    split = files.select(
+        "*",
+        F.explode(F.array(F.struct(F.split(text, "[\t,]", -1).alias("f"), ledger_of(F.col(path)).alias("l")))).alias(
+            "_split"
+        ),
+    )
+    fields = F.col("_split.f")
     n = F.size(fields)
-    ledger = ledger_of(F.col(path))
+    ledger = F.col("_split.l")
 
     t_id = strict_int(F.get(fields, 0))
     t_qty = strict_int(F.get(fields, 1))
@@ -70,8 +79,8 @@ def parse_ledger_lines(files: DataFrame, path: str = "path", line: str = "line")
 
     trade_ok = F.coalesce(trade_ok, F.lit(False))
     expense_ok = F.coalesce(expense_ok, F.lit(False))
-    return files.select(
-        "*",
+    return split.select(
+        *files.columns,
         ledger.alias("ledger"),
         (trade_ok | expense_ok).alias("valid"),
         F.when(trade_ok, t_id).alias("id"),
