@@ -158,9 +158,13 @@ def normalize_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``id<TAB>rank`` lines of the final ranks (six decimals) and return them."""
+    """Write ``id<TAB>rank`` lines of the final ranks (six decimals) and return them.
+
+    The ranks come from the rank job's own folder, so finished steps for the
+    same input are reused rather than computed again.
+    """
     root = work_dir(spark, "rank_text_export", out_dir=out_dir)
-    ranks = pagerank(spark, tables_dir, out_dir=root)
+    ranks = pagerank(spark, tables_dir, out_dir=out_dir)
     line = F.concat(
         F.col("id").cast("string"), F.lit("\t"), F.coalesce(fixed_decimals(F.col("rank"), 6), F.lit(""))
     )
