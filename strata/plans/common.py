@@ -7,7 +7,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.sinks import write_table
+from strata.sources.sinks import write_version
 from strata.sources.tables import table_path
 
 
@@ -18,9 +18,8 @@ def persist_table(
     inputs: Iterable[str] = (),
     partition_by: Iterable[str] = (),
 ) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back."""
-    write_table(df, path, inputs=inputs, partition_by=partition_by)
-    return spark.read.parquet(path)
+    """Write ``df`` as the new version of the table at ``path`` and return it read back."""
+    return spark.read.parquet(write_version(df, path, inputs=inputs, partition_by=partition_by))
 
 
 def input_paths(tables_dir: str, *names: str) -> list[str]:

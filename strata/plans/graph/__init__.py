@@ -16,6 +16,8 @@ layout, starts from step 0.
 Every step reads the previous step's table, so the lineage never grows, a
 lost executor only recomputes one step, and a stopped run resumes from the
 last step whose write completed, with the same result as an uninterrupted run.
+Each table is written as a new version folder; an interrupted write leaves
+an incomplete version that is never read, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ from strata.config import work_dir
 from strata.functions.numbers import fixed_decimals
 from strata.operators import graph as ops
 from strata.plans.common import input_paths, load_sql, persist_table
-from strata.sources.files import input_fingerprint, is_complete
-from strata.sources.sinks import read_text_lines, write_table, write_text_lines
+from strata.sources.files import input_fingerprint
+from strata.sources.sinks import read_text_lines, write_text_version, write_version
+from strata.sources.versions import latest_version
 from strata.sources.tables import read_table
 
 ITERATIONS = 10
@@ -49,9 +52,9 @@ def _start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_once(spark: SparkSession, df: DataFrame, path: str, inputs: list[str]) -> DataFrame:
-    if not is_complete(spark, path):
-        write_table(df, path, inputs=inputs)
-    return spark.read.parquet(path)
+    """The completed table at ``path``, writing it first if no version has completed."""
+    done = latest_version(spark, path)
+    return spark.read.parquet(done or write_version(df, path, inputs=inputs))
 
 
 def run_ranks(
@@ -87,20 +90,21 @@ def run_ranks(
     def step_path(k: int) -> str:
         return f"{root}/ranks/step={k}"
 
-    done = next((k for k in range(iterations, -1, -1) if is_complete(spark, step_path(k))), None)
+    finished = {k: latest_version(spark, step_path(k)) for k in range(iterations + 1)}
+    done = next((k for k in range(iterations, -1, -1) if finished[k]), None)
     if done is None:
-        write_table(ops.start_ranks(nodes, start), step_path(0), inputs=inputs)
+        finished[0] = write_version(ops.start_ranks(nodes, start), step_path(0), inputs=inputs)
         done = 0
     # Links are shuffled by source once and kept for all steps; each step then
     # moves only the rank vector and the per-destination partial sums.
     by_src = weights.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for k in range(done + 1, iterations + 1):
-            ranks = spark.read.parquet(step_path(k - 1))
-            write_table(ops.rank_step(by_src, ranks, n_nodes, d, scale), step_path(k), inputs=inputs)
+            ranks = spark.read.parquet(finished[k - 1])
+            finished[k] = write_version(ops.rank_step(by_src, ranks, n_nodes, d, scale), step_path(k), inputs=inputs)
     finally:
         by_src.unpersist()
-    return spark.read.parquet(step_path(iterations)).select("id", "rank")
+    return spark.read.parquet(finished[iterations]).select("id", "rank")
 
 
 def _pagerank(spark, tables_dir, name, out_dir, start, scale=None, iterations=ITERATIONS):
@@ -168,8 +172,8 @@ def rank_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     line = F.concat(
         F.col("id").cast("string"), F.lit("\t"), F.coalesce(fixed_decimals(F.col("rank"), 6), F.lit(""))
     )
-    write_text_lines(ranks.select(line.alias("line")), "line", f"{root}/text", inputs=input_paths(tables_dir, *INPUTS))
-    return read_text_lines(spark, f"{root}/text")
+    text = write_text_version(ranks.select(line.alias("line")), "line", f"{root}/text", inputs=input_paths(tables_dir, *INPUTS))
+    return read_text_lines(spark, text)
 
 
 # Queries with a DuckDB statement of their result.

@@ -13,6 +13,7 @@ from strata.config import work_dir
 from strata.operators import ledger as ops
 from strata.plans.common import input_paths, load_sql, persist_table
 from strata.sources.tables import read_table
+from strata.sources.versions import current_path
 
 # Month reported by the single-month jobs unless another is given.
 DEFAULT_MONTH = "2021-03"
@@ -63,14 +64,14 @@ ENTRY_TYPES = ("string", "bigint", "bigint", "bigint", "date", "bigint")
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """Counted entries of the purchase, sales and expense tables written by the ingest."""
     return (
-        spark.read.parquet(path)
+        spark.read.parquet(current_path(spark, path))
         .where(F.col(INGEST_TABLE).isin(*ops.LEDGERS))
         .select(*ops.ENTRY_COLUMNS)
     )
 
 
 def read_ledger_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(INGEST_TABLE) == "quarantine").select(
+    return spark.read.parquet(current_path(spark, path)).where(F.col(INGEST_TABLE) == "quarantine").select(
         "path", "line_no", "line"
     )
 
@@ -79,7 +80,7 @@ def ledger_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Write the purchase, sales and expense tables and the quarantine; return the entries.
 
     The tables are partitions of one written table (``table=purchase`` and
-    so on), produced by one job and replaced on every run.
+    so on), produced by one job; every run writes a new version.
     """
     path = work_dir(spark, "ledger_ingest", out_dir=out_dir)
     persist_table(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.config import work_dir
 from strata.operators import recommend as ops
 from strata.plans.common import input_paths, load_sql, persist_table
-from strata.sources.sinks import read_text_lines, write_text_lines
+from strata.sources.sinks import read_text_lines, write_text_version
 from strata.sources.tables import read_table
 
 
@@ -38,8 +38,10 @@ def stage_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     staged = raw.withColumn(
         "table", F.when(F.col("pref").isNotNull(), F.lit("working")).otherwise(F.lit("quarantine"))
     )
-    persist_table(spark, staged, root, inputs=input_paths(tables_dir, "ratings"), partition_by=["table"])
-    return spark.read.parquet(root).where(F.col("table") == "working").select(
+    written = persist_table(
+        spark, staged, root, inputs=input_paths(tables_dir, "ratings"), partition_by=["table"]
+    )
+    return written.where(F.col("table") == "working").select(
         "user_id", "item_id", "pref", "rated_at"
     )
 
@@ -110,8 +112,7 @@ def user_vector_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write packed user-vector text lines into the output folder and return them."""
     path = work_dir(spark, "user_vector_lines", out_dir=out_dir)
     lines = ops.vector_lines(ops.user_vectors(_rows(spark, tables_dir)))
-    write_text_lines(lines, "line", path, inputs=input_paths(tables_dir, "ratings"))
-    return read_text_lines(spark, path)
+    return read_text_lines(spark, write_text_version(lines, "line", path, inputs=input_paths(tables_dir, "ratings")))
 
 
 def load_user_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,8 +125,8 @@ def score_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write ``user<TAB>item,score`` text lines of the scores and return them."""
     root = work_dir(spark, "score_text_export", out_dir=out_dir)
     scored = recommend(spark, tables_dir, out_dir=root)
-    write_text_lines(ops.score_lines(scored), "line", f"{root}/text", inputs=input_paths(tables_dir, "ratings"))
-    return read_text_lines(spark, f"{root}/text")
+    text = write_text_version(ops.score_lines(scored), "line", f"{root}/text", inputs=input_paths(tables_dir, "ratings"))
+    return read_text_lines(spark, text)
 
 
 # Queries with a DuckDB statement of their result.

@@ -16,6 +16,7 @@ from strata.config import work_dir
 from strata.operators import weblog as ops
 from strata.plans.common import input_paths, load_sql, persist_table
 from strata.sources.tables import read_table
+from strata.sources.versions import current_path
 
 # Default allow-list of the page reports; matched exactly and case-sensitively.
 DEFAULT_PAGES = (
@@ -217,13 +218,13 @@ REQUEST_COLUMNS = (
 
 
 def read_request_table(spark: SparkSession, path: str) -> DataFrame:
-    """The typed request table written by :func:`access_log_ingest`."""
-    return spark.read.parquet(path).where(F.col(INGEST_OUTCOME) == "request").select(*REQUEST_COLUMNS)
+    """The typed request table written by :func:`access_log_ingest` (its current version)."""
+    return spark.read.parquet(current_path(spark, path)).where(F.col(INGEST_OUTCOME) == "request").select(*REQUEST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined raw lines written by :func:`access_log_ingest`."""
-    return spark.read.parquet(path).where(F.col(INGEST_OUTCOME) == "quarantine").select(
+    """The quarantined raw lines written by :func:`access_log_ingest` (its current version)."""
+    return spark.read.parquet(current_path(spark, path)).where(F.col(INGEST_OUTCOME) == "quarantine").select(
         "log_file", "line_no", "line"
     )
 
@@ -233,7 +234,8 @@ def access_log_ingest(
 ) -> DataFrame:
     """Ingest the raw log: drop repeated deliveries, validate, write both outputs.
 
-    Re-running replaces both outputs. Returns the typed request table.
+    Re-running writes a new version of both outputs, which replaces the
+    earlier one for readers. Returns the typed request table.
     """
     path = work_dir(spark, "access_log_ingest", out_dir=out_dir)
     records = ops.distinct_records(raw_lines(spark, tables_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.config import work_dir
 from strata.operators import words as ops
 from strata.plans.common import input_paths, load_sql, persist_table
-from strata.sources.sinks import read_text_lines, write_text_lines
+from strata.sources.sinks import read_text_lines, write_text_version
 from strata.sources.tables import read_table
 
 
@@ -48,13 +48,13 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_text_export(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write ``word<TAB>n`` text lines into the output folder, replacing it."""
+    """Write ``word<TAB>n`` text lines as a new version of the output folder."""
     counts = ops.word_count(corpus_lines(spark, tables_dir).select("line"))
     path = work_dir(spark, "word_count_text", out_dir=out_dir)
-    write_text_lines(
+    written = write_text_version(
         ops.word_count_lines(counts), "line", path, inputs=input_paths(tables_dir, "text_corpus")
     )
-    return read_text_lines(spark, path)
+    return read_text_lines(spark, written)
 
 
 # Queries with a DuckDB statement of their result.

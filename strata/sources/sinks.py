@@ -1,8 +1,9 @@
 """Writers for job outputs.
 
-Outputs are replaced explicitly with Spark's ``overwrite`` save mode; a
-writer refuses a target that is, contains or lies inside one of the job's
-inputs, so replacing an output can never touch the data it was built from.
+Outputs are written into fresh version folders (``strata.sources.versions``):
+nothing earlier is removed, and the newest complete version is the current
+output, so a rerun replaces it for every reader. A writer also refuses a
+target that is, contains or lies inside one of the job's inputs.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.versions import current_path, new_version_path
+
 
 def _norm(path: str) -> str:
     return path.rstrip("/") + "/"
@@ -30,11 +33,11 @@ def write_table(
     df: DataFrame,
     path: str,
     *,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     inputs: Iterable[str] = (),
     partition_by: Iterable[str] = (),
 ) -> None:
-    """Write ``df`` as Parquet at ``path`` with an explicit save mode."""
+    """Write ``df`` as Parquet at ``path`` with an explicit save mode (default: the path must be new)."""
     check_not_input(path, inputs)
     writer = df.write.mode(mode)
     cols = list(partition_by)
@@ -48,10 +51,10 @@ def write_text_lines(
     line: Column | str,
     path: str,
     *,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     inputs: Iterable[str] = (),
 ) -> None:
-    """Write one text line per row of ``df`` (the value of ``line``)."""
+    """Write one text line per row of ``df`` (the value of ``line``) at ``path``."""
     check_not_input(path, inputs)
     col = F.col(line) if isinstance(line, str) else line
     df.select(col.alias("value")).write.mode(mode).text(path)
@@ -70,17 +73,34 @@ def write_kv_text(
     value: Column,
     key: Column | None = None,
     *,
-    mode: str = "overwrite",
     inputs: Iterable[str] = (),
-) -> None:
-    """Write ``key<TAB>value`` lines (or the value alone) with an explicit save mode.
+) -> str:
+    """Write ``key<TAB>value`` lines (or the value alone) as a new version of ``path``.
 
     Composite values are packed by the caller, e.g. with ``concat_ws`` or
-    ``array_join``.
+    ``array_join``. Returns the version folder written.
     """
-    write_text_lines(df, kv_line(key, value), path, mode=mode, inputs=inputs)
+    return write_text_version(df, kv_line(key, value), path, inputs=inputs)
+
+
+def write_version(
+    df: DataFrame, path: str, *, inputs: Iterable[str] = (), partition_by: Iterable[str] = ()
+) -> str:
+    """Write ``df`` as a new Parquet version of ``path``; return the version folder."""
+    check_not_input(path, inputs)
+    target = new_version_path(path)
+    write_table(df, target, inputs=inputs, partition_by=partition_by)
+    return target
+
+
+def write_text_version(df: DataFrame, line: Column | str, path: str, *, inputs: Iterable[str] = ()) -> str:
+    """Write text lines as a new version of ``path``; return the version folder."""
+    check_not_input(path, inputs)
+    target = new_version_path(path)
+    write_text_lines(df, line, target, inputs=inputs)
+    return target
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read written text lines back as a ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Read the current version of written text lines as a ``line`` column."""
+    return spark.read.text(current_path(spark, path)).withColumnRenamed("value", "line")

@@ -123,15 +123,14 @@ def stage_dataset(
     schema: StructType,
     on_error: str = "fail",
 ) -> DataFrame:
-    """Load delimited text into a typed Parquet table at ``dst``, replacing it; return it.
+    """Load delimited text into a new version of the typed Parquet table ``dst``; return it.
 
     The source is never modified; ``dst`` may not overlap it.
     """
-    from strata.sources.sinks import write_table
+    from strata.sources.sinks import write_version
 
     sources = [src] if isinstance(src, str) else list(src)
-    write_table(read_delimited(spark, sources, schema, on_error), dst, inputs=sources)
-    return spark.read.parquet(dst)
+    return spark.read.parquet(write_version(read_delimited(spark, sources, schema, on_error), dst, inputs=sources))
 
 
 def read_user_vectors(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -5,9 +5,9 @@ Parquet files as data arrives. Progress and operator state (the record keys
 already seen) live in a checkpoint below the job's output folder, so a
 stopped job restarts where it left off.
 
-Results are written through ``foreachBatch``: micro-batch ``N`` writes only
-into ``.../batch=N`` and replaces that folder, so a micro-batch replayed after
-a failure rewrites the same rows and nothing is counted twice. Reports store
+Results are written through ``foreachBatch``: micro-batch ``N`` writes a new
+version folder below ``.../batch=N``; readers take one version per batch, so a
+micro-batch replayed after a failure is counted once and nothing is deleted. Reports store
 per-batch partial counts; the ``read_*`` functions add them up, which gives
 the current totals at any time and the exact totals once all data arrived.
 
@@ -37,7 +37,8 @@ from strata.functions.weblog import hour_key, log_timestamp
 from strata.operators import ledger as ledger_ops
 from strata.operators import weblog as log_ops
 from strata.operators import words as word_ops
-from strata.sources.files import path_exists
+from strata.sources.sinks import write_version
+from strata.sources.versions import latest_version
 
 ACCESS_LOG_SCHEMA = StructType(
     [
@@ -81,10 +82,7 @@ def _batch_writer(
     out_dir: str, compute: Callable[[DataFrame, int], DataFrame], partition_by: Sequence[str] = ()
 ) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = compute(batch, batch_id).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(posixpath.join(out_dir, f"{BATCH}={batch_id}"))
+        write_version(compute(batch, batch_id), posixpath.join(out_dir, f"{BATCH}={batch_id}"), partition_by=partition_by)
 
     return write
 
@@ -109,8 +107,43 @@ def _start(
     return writer.start()
 
 
+def batch_versions(spark: SparkSession, batches_dir: str, before: int | None = None) -> list[str]:
+    """The newest completed version of every written micro-batch (optionally only those before ``before``).
+
+    A micro-batch replayed after a failure writes a second, identical
+    version; taking one version per batch keeps every row counted once.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(batches_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    chosen = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(f"{BATCH}=")):
+            continue
+        if before is not None and int(name.split("=", 1)[1]) >= before:
+            continue
+        version = latest_version(spark, status.getPath().toString())
+        if version:
+            chosen.append(version)
+    return sorted(chosen)
+
+
+def read_batches(spark: SparkSession, batches_dir: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the chosen batch versions, with ``batch`` and ``version`` columns; None if there are none."""
+    paths = batch_versions(spark, batches_dir, before)
+    if not paths:
+        return None
+    return spark.read.option("basePath", batches_dir).parquet(*paths)
+
+
 def _batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(out_dir, "batches"))
+    batches = read_batches(spark, posixpath.join(out_dir, "batches"))
+    if batches is None:
+        raise ValueError(f"no completed micro-batch below {out_dir}")
+    return batches
 
 
 # ---------------------------------------------------------------------------
@@ -131,15 +164,17 @@ def start_log_ingest(spark: SparkSession, source_dir: str, out_dir: str, **trigg
 
 def read_log_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed request table built so far."""
-    from strata.plans.weblog import read_request_table
+    from strata.plans.weblog import REQUEST_COLUMNS, INGEST_OUTCOME
 
-    return read_request_table(spark, posixpath.join(out_dir, "batches"))
+    return _batches(spark, out_dir).where(F.col(INGEST_OUTCOME) == "request").select(*REQUEST_COLUMNS)
 
 
 def read_log_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    from strata.plans.weblog import read_quarantine
+    from strata.plans.weblog import INGEST_OUTCOME
 
-    return read_quarantine(spark, posixpath.join(out_dir, "batches"))
+    return _batches(spark, out_dir).where(F.col(INGEST_OUTCOME) == "quarantine").select(
+        "log_file", "line_no", "line"
+    )
 
 
 def start_hourly_views(spark: SparkSession, source_dir: str, out_dir: str, **trigger) -> StreamingQuery:
@@ -277,13 +312,9 @@ def start_monthly_profit(spark: SparkSession, source_dir: str, out_dir: str, **t
     def book(batch: DataFrame, batch_id: int) -> DataFrame:
         parsed = ledger_ops.parse_ledger_lines(batch)
         trades = ledger_ops.counted_trades(parsed)
-        session = batch.sparkSession
-        if batch_id > 0 and path_exists(session, batches_dir):
-            earlier = (
-                session.read.parquet(batches_dir)
-                .where((F.col(BATCH) < batch_id) & (F.col("kind") == "trade"))
-                .select("ledger", "id")
-            )
+        booked = read_batches(batch.sparkSession, batches_dir, before=batch_id)
+        if booked is not None:
+            earlier = booked.where(F.col("kind") == "trade").select("ledger", "id")
             trades = trades.join(earlier, ["ledger", "id"], "left_anti")
         entries = trades.withColumn("kind", F.lit("trade")).unionByName(
             ledger_ops.counted_expenses(parsed).withColumn("kind", F.lit("expense"))

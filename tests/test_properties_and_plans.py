@@ -197,3 +197,21 @@ def test_kv_text_lines(spark, out_dir):
     assert sorted(r["line"] for r in read_text_lines(spark, path).collect()) == ["1\ta,2", "2\tb,3"]
     write_kv_text(df, path, F.col("x"))
     assert sorted(r["line"] for r in read_text_lines(spark, path).collect()) == ["a", "b"]
+
+
+def test_reruns_add_versions_and_never_delete(spark, out_dir):
+    from strata.plans.common import persist_table
+    from strata.sources.versions import complete_versions, read_current
+
+    path = os.path.join(out_dir, "table")
+    first = spark.createDataFrame([(1,)], "x int")
+    second = spark.createDataFrame([(2,)], "x int")
+    persist_table(spark, first, path)
+    persist_table(spark, second, path)
+    versions = complete_versions(spark, path)
+    assert len(versions) == 2
+    assert [r["x"] for r in read_current(spark, path).collect()] == [2]
+    # A version folder without a completed write is never read.
+    os.makedirs(os.path.join(path, "version=99999999999999999999-unfinished"))
+    assert [r["x"] for r in read_current(spark, path).collect()] == [2]
+    assert [r["x"] for r in spark.read.parquet(versions[0]).collect()] == [1]
