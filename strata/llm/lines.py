@@ -25,20 +25,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from strata.llm.shingles import (
-    SIMILARITY, WordNumbers, first_of_each, frequency_classes, needed_overlap, set_keys, shingle_sets, similar,
+    SIMILARITY, WordNumbers, first_of_each, frequency_classes, least_shared, rarest_needed, set_keys, shingle_sets, similar,
 )
 from strata.llm.staging import stage
-from strata.llm.words import split_words
+from strata.llm.words import in_slices, split_words
 from strata.sources import read_table
 
 
+# Up to this many line numbers, some 20 MB, are sent to all tasks to pick out the lines to compare; more are joined by a shuffle.
+SENT_LINES = 300_000
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line with words: its place, text, set hash, set size and rarest shingles."""
     classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers(classes.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             places, texts, records = [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for line_no, line in enumerate((text or "").split("\n")):
@@ -49,8 +53,7 @@ def _lines(docs: DataFrame) -> DataFrame:
             codes, sizes = shingle_sets(records, numbers)
             high, low = set_keys(codes, sizes)
             # Small sets are similar only if they are equal.
-            first = sizes - needed_overlap(sizes, -(-SIMILARITY * sizes // 100)) + 1
-            prefix = first_of_each(codes, sizes, np.where(sizes * (100 - SIMILARITY) >= 100, first, 0))
+            prefix = first_of_each(codes, sizes, np.where(sizes >= 5, rarest_needed(sizes), 0))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([p[0] for p in places], pa.int64()), pa.array([p[1] for p in places], pa.int32()),
@@ -73,11 +76,13 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Places ``p`` of lines that are similar to the earlier line at ``q`` of one of their ``pairs``."""
-    texts = lines.select(F.struct("doc_id", "line_no").alias("at"), "line")
-    left = texts.select(F.col("at").alias("p"), F.col("line").alias("a"))
-    right = texts.select(F.col("at").alias("q"), F.col("line").alias("b"))
-    both = pairs.distinct().join(left, "p").join(right, "q")
-    return both.where(_similar("a", "b")).select("p").distinct()
+    pairs = stage(pairs.distinct(), "line-pairs")
+    wanted = pairs.select("p").union(pairs.select("q")).distinct()
+    if wanted.count() <= SENT_LINES:
+        wanted = F.broadcast(wanted)
+    texts = stage(lines.select(F.struct("doc_id", "line_no").alias("p"), "line").join(wanted, "p"), "compared-lines")
+    left, right = texts.withColumnRenamed("line", "a"), texts.select(F.col("p").alias("q"), F.col("line").alias("b"))
+    return pairs.join(left, "p").join(right, "q").where(_similar("a", "b")).select("p").distinct()
 
 
 def removed_lines(docs: DataFrame) -> DataFrame:
@@ -90,23 +95,29 @@ def removed_lines(docs: DataFrame) -> DataFrame:
     first = stage(lines.groupBy("high", "low").agg(F.min(F.struct("doc_id", "line_no", "n", "prefix")).alias("f")), "distinct-lines")
     rarest = first.select(F.struct("f.doc_id", "f.line_no").alias("p"), "f.n", F.posexplode("f.prefix").alias("i", "shingle"))
 
-    # Shingles that only one set has among its rarest can't lead to a pair.
+    # Shingles that only one set has among its rarest can't lead to a pair, nor can sets with few others.
     in_order = Window.partitionBy("shingle").orderBy("p")
     ranked = rarest.withColumn("rank", F.row_number().over(in_order)).withColumn("last", F.lead("n").over(in_order).isNull())
-    shared = stage(ranked.where("rank > 1 or not last").drop("last"), "shared-shingles")
-    earlier = shared.select("shingle", F.col("p").alias("q"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("rank").alias("before"))
-
-    needed = F.ceil(SIMILARITY * (F.col("n") + F.col("m")) / (100.0 + SIMILARITY) - 1e-9)
-    fits = (
-        (F.col("n") * 100 >= F.col("m") * SIMILARITY)
-        & (F.col("m") * 100 >= F.col("n") * SIMILARITY)
-        & (F.least(F.col("i"), F.col("j")) + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= needed)
-    )
-    leaders = shared.where("rank > 1").join(earlier.where("before = 1"), "shingle").where(fits)
-    settled = stage(_verified(leaders.select("p", "q"), lines), "settled-lines")
-    open_rows = shared.where("rank > 2").join(settled, "p", "left_anti")
-    others = open_rows.join(earlier.where("before > 1"), "shingle").where((F.col("before") < F.col("rank")) & fits)
-    similar = settled.unionByName(_verified(others.select("p", "q"), lines))
+    shared = stage(ranked.where("rank > 1 or not last").drop("rank", "last"), "shared-shingles")
+    enough = shared.groupBy("p").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("size"))
+    enough = enough.where(F.col("found") >= least_shared(F.col("size"))).select("p")
+    live = stage(shared.join(enough, "p").withColumn("rank", F.row_number().over(in_order)), "live-shingles")
+    earlier = live.select("shingle", F.col("p").alias("q"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("rank").alias("before"))
+
+    def candidates(later: DataFrame, before: DataFrame) -> DataFrame:
+        n, m, i, j = (F.col(c) for c in "nmij")
+        overlap = F.least(i, j) + F.least(n - i, m - j)
+        fits = (5 * n >= 4 * m) & (5 * m >= 4 * n) & (overlap * (100 + SIMILARITY) >= SIMILARITY * (n + m))
+        joined = later.join(before, "shingle").where((F.col("before") < F.col("rank")) & fits)
+        return joined.select("p", "q")
+
+    # Against the earliest line of a shingle, then some more, then all that are left.
+    settled = stage(_verified(candidates(live, earlier.where("before = 1")), lines), "settled-lines")
+    still_open = live.where("rank > 2").join(settled, "p", "left_anti")
+    more = stage(_verified(candidates(still_open, earlier.where("before between 2 and 9")), lines), "settled-lines")
+    still_open = still_open.where("rank > 10").join(more, "p", "left_anti")
+    last = _verified(candidates(still_open, earlier.where("before > 9")), lines)
+    similar = settled.unionByName(more).unionByName(last)
 
     kept = first.select(F.struct("f.doc_id", "f.line_no").alias("p")).join(similar, "p", "left_anti")
     kept = kept.select(F.col("p.doc_id").alias("d"), F.col("p.line_no").alias("l"))

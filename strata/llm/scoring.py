@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.staging import stage
-from strata.llm.words import split_words
+from strata.llm.words import in_slices, split_words
 from strata.sources import read_table
 
 DISCOUNT = 0.75
@@ -49,7 +49,7 @@ def code_blocks(docs: DataFrame) -> DataFrame:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
-        numbers: dict[str, int] = defaultdict(count().__next__)
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
         size = 0
 
         def block() -> pa.RecordBatch:
@@ -62,19 +62,19 @@ def code_blocks(docs: DataFrame) -> DataFrame:
                     "training": [[r[1] for r in rows]],
                     "lengths": [[len(r[2]) for r in rows]],
                     "tokens": [tokens.tobytes()],
-                    "words": [list(numbers)],
+                    "words": pa.array([list(numbers)], pa.list_(pa.string())),
                     "counts": [np.bincount(learned, minlength=len(numbers))],
                 }
             )
 
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc_id, text, training in zip(*(c.to_pylist() for c in batch.columns)):
                 words = split_words(text)
                 if rows and size + len(words) > BLOCK_TOKENS:
                     yield block()
                     rows, size = [], 0
                     numbers = defaultdict(count().__next__)
-                words.append("")
+                words.append(b"")
                 rows.append((doc_id, training, np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))))
                 size += len(words)
         if rows:

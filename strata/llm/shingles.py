@@ -15,11 +15,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.staging import stage
-from strata.llm.words import split_words
+from strata.llm.words import in_slices, split_words
 
 WORDS = 5
 # Similarity in percent, so that comparisons are exact.
@@ -31,12 +31,12 @@ _KEPT_WORDS = 800_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def frequency_classes(docs: DataFrame) -> dict[str, int]:
+def frequency_classes(docs: DataFrame) -> dict[bytes, int]:
     """Class (1 to 15) of each word that makes up ``FREQUENT`` of all words or more; about ``1 / FREQUENT`` at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter[str] = Counter()
+        for batch in in_slices(batches, 5_000):
+            counts: Counter[bytes] = Counter()
             for text in batch.column(0).to_pylist():
                 counts.update(split_words(text))
             total = sum(counts.values())
@@ -48,18 +48,18 @@ def frequency_classes(docs: DataFrame) -> dict[str, int]:
     counted = stage(partial.groupBy("word").agg(F.sum("n").alias("n")), "frequent-words")
     least = FREQUENT * (counted.where("word is null").agg(F.sum("n")).first()[0] or 0)
     often = counted.where(F.col("word").isNotNull() & (F.col("n") >= least)).collect()
-    return {r["word"]: min(15, 1 + int(np.log2(r["n"] / max(least, 1)))) if r["n"] > least else 1 for r in often}
+    return {r["word"].encode(): min(15, 1 + int(np.log2(r["n"] / max(least, 1)))) if r["n"] > least else 1 for r in often}
 
 
 class WordNumbers(dict):
     """Hash of each word, with its frequency class in the lowest bits."""
 
-    def __init__(self, classes: dict[str, int]):
+    def __init__(self, classes: dict[bytes, int]):
         super().__init__()
         self.classes = classes
 
-    def __missing__(self, word: str) -> int:
-        number = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) >> _CLASS_BITS << _CLASS_BITS
+    def __missing__(self, word: bytes) -> int:
+        number = xxhash.xxh64_intdigest(word) >> _CLASS_BITS << _CLASS_BITS
         number |= self.classes.get(word, 0)
         if len(word) <= 40:
             if len(self) >= _KEPT_WORDS:
@@ -68,7 +68,7 @@ class WordNumbers(dict):
         return number
 
 
-def shingle_sets(records: list[list[str]], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(records: list[list[bytes]], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
     """Ascending distinct shingles of all records behind each other, as signed 64-bit numbers, and each record's set size."""
     sizes = np.fromiter(map(len, records), np.int64, len(records))
     flat = np.fromiter(map(numbers.__getitem__, chain.from_iterable(records)), np.uint64, int(sizes.sum()))
@@ -123,9 +123,18 @@ def first_of_each(codes: np.ndarray, sizes: np.ndarray, take: np.ndarray) -> pa.
     )
 
 
-def needed_overlap(a, b):
-    """Least number of common shingles for sets of ``a`` and ``b`` to be similar."""
-    return -(-SIMILARITY * (a + b) // (100 + SIMILARITY))
+def rarest_needed(n):
+    """How many of its rarest shingles a set of ``n`` is looked up by.
+
+    Similar sets differ from each other in a fifth of their shingles at most. With a
+    tenth more, the rarest ``1 + n // 10`` common ones are among these of either set.
+    """
+    return n // 5 + n // 10 + 1
+
+
+def least_shared(n: Column) -> Column:
+    """How many of these a set of ``n`` shares with any similar set, which has at least four fifths of its size."""
+    return F.floor(F.ceil(4 * n / 5) / 10) + 1
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:

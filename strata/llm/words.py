@@ -2,47 +2,23 @@
 
 from __future__ import annotations
 
-import string
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SPACES = str.maketrans({c: " " for c in "\t\n\v\f\r"})
-_LOWER_AND_SPACES = _SPACES | str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
+def split_words(text: str | None) -> list[bytes]:
+    """Words of ``text`` in order as UTF-8, with A-Z lower-cased; none for null.
 
-def split_words(text: str | None, lower: bool = True) -> list[str]:
-    """Words of ``text`` in order, A-Z lower-cased on request; none for null."""
-    if not text:
-        return []
-    if text.isascii() and lower:
-        text = text.lower()
-    return [w for w in text.translate(_LOWER_AND_SPACES if lower else _SPACES).split(" ") if w]
+    Bytes are lower-cased and split by ASCII rules alone, which are the ones wanted here.
+    """
+    return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
-def _count_batches(batches: Iterable[pa.RecordBatch], per_document: bool) -> Iterator[pa.RecordBatch]:
-    """Distinct words of the task's rows with counts, sent on whenever they reach a million."""
-    counts: Counter[str] = Counter()
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of at most ``rows`` rows, to bound what is held for one of them."""
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            words = split_words(text)
-            counts.update(set(words) if per_document else words)
-        if len(counts) > 1_000_000:
-            yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-            counts.clear()
-    if counts:
-        yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-
-
-def word_counts(docs: DataFrame, text: str = "text", per_document: bool = False) -> DataFrame:
-    """``word, n`` over all rows: occurrences, or the number of rows that hold the word.
-
-    Every task counts its own rows first, so a word is shuffled about once per task.
-    """
-    partial = docs.select(text).mapInArrow(lambda b: _count_batches(b, per_document), "word string, n long")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
