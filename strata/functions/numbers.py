@@ -33,9 +33,12 @@ def short_double(x: Column) -> Column:
     ``5.0``, ``2.5``, ``0.1``, ``12345678.0``.
     """
     s = x.cast("string")
-    plain = F.when(~s.contains("E"), s)
-    # Large or tiny values: Spark writes an exponent; spell them out.
-    spelled = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
-    )
-    return F.coalesce(plain, spelled)
+    # Spark writes large and tiny values as <digits>E<exponent>; move the point to its place.
+    sign = F.when(s.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(s, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    exponent = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(~s.contains("E"), s).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))

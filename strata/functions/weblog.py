@@ -24,9 +24,6 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 # dd/MMM/yyyy:HH:mm:ss with two-digit fields, a four-digit year and nothing else.
 LOG_TIME_PATTERN = r"^[0-9]{2}/(" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# Hour bucket format of the traffic reports.
-HOUR_KEY_FORMAT = "yyyyMMddHH"
-
 
 def log_tokens(line: Column) -> Column:
     """Tokens of a log line: trailing spaces removed, split at each space."""
@@ -83,8 +80,8 @@ def log_timestamp(time_local: Column) -> Column:
 
 
 def hour_key(ts: Column) -> Column:
-    """``yyyyMMddHH`` bucket of a wall-clock timestamp."""
-    return F.date_format(ts, HOUR_KEY_FORMAT)
+    """``yyyyMMddHH`` bucket of a wall-clock timestamp, whatever the session's time zone."""
+    return F.translate(F.substring(ts.cast("string"), 1, 13), "- ", "")
 
 
 def referer_domain(referer: Column) -> Column:
