@@ -103,14 +103,19 @@ def pack(tokenized: DataFrame, window: int = SEQUENCE_TOKENS, chunk_tokens: int
         (F.sum("n").over(of_source) / total if total else F.lit(1.0)).alias("share"),
         F.coalesce(F.sum("n").over(of_source.orderBy("chunk").rowsBetween(*earlier)), F.lit(0.0)).alias("sent"),
     )
+    # One row per chunk, so that documents are shuffled by chunk alone and only once.
+    carried = carried.groupBy("c").agg(F.first("before").alias("before"), F.collect_list(F.struct("s", "share", "sent")).alias("k"))
+    carried = carried.select("c", "before", F.col("k.s").alias("names"), F.col("k.share").alias("shares"), F.col("k.sent").alias("sent"))
 
     def pack_chunk(docs: pd.DataFrame) -> pd.DataFrame:
         docs = docs.sort_values(["source", "order", "doc_id"], na_position="first", kind="stable")
         groups = [g for _, g in docs.groupby("source", dropna=False, sort=False)]
         queues = [(g["ids"].str.len() // 4).tolist() for g in groups]
-        shares = [g["share"].iat[0] for g in groups]
-        deficits = [g["share"].iat[0] * g["before"].iat[0] - g["sent"].iat[0] for g in groups]
         place = int(docs["before"].iat[0])
+        known = {name: (share, sent) for name, share, sent in zip(*(docs[c].iat[0] for c in ("names", "shares", "sent")))}
+        state = [known[None if pd.isna(g["source"].iat[0]) else g["source"].iat[0]] for g in groups]
+        shares = [share for share, _ in state]
+        deficits = [share * place - sent for share, sent in state]
         columns = [(g["doc_id"].tolist(), g["source"].iat[0], g["ids"].tolist()) for g in groups]
         rows = []
         for i, doc, start, length in deficit_round_robin(queues, shares, deficits, window - place % window, window):
@@ -121,8 +126,8 @@ def pack(tokenized: DataFrame, window: int = SEQUENCE_TOKENS, chunk_tokens: int
         return pd.DataFrame(rows, columns=["doc_id", "source", "start", "doc_tokens", "ids", "sequence_id", "offset"])
 
     return (
-        dealt.join(carried, (F.col("chunk") == F.col("c")) & F.col("source").eqNullSafe(F.col("s")))
-        .select("doc_id", "source", "ids", "order", "chunk", "before", "share", "sent")
+        dealt.join(carried, F.col("chunk") == F.col("c"))
+        .select("doc_id", "source", "ids", "order", "chunk", "before", "names", "shares", "sent")
         .groupBy("chunk")
         .applyInPandas(
             pack_chunk,
