@@ -9,12 +9,14 @@ similar sets must share one of the first few in a common order of rarity
 left behind the shared one (positional filter). What passes is verified.
 
 Lines that share a rare shingle are first compared with the earliest of them
-only, which settles groups of near copies in linear time; just the lines that
-this leaves open are compared with all earlier ones.
+only, which settles groups of near copies in linear time. The lines that this
+leaves open are compared with all earlier ones inside tasks, in blocks of
+bounded size, so that pairs are never written out.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from strata.llm.blocks import compare_in_blocks
 from strata.llm.shingles import (
-    SIMILARITY, WordNumbers, first_of_each, frequency_classes, least_shared, rarest_needed, set_keys, shingle_sets, similar,
+    SIMILARITY, Overlaps, WordNumbers, first_of_each, frequency_classes, least_shared, rarest_needed, set_keys, shingle_sets, similar,
 )
 from strata.llm.staging import stage
 from strata.llm.words import in_slices, split_words
@@ -34,6 +37,8 @@ from strata.sources import read_table
 
 # Up to this many line numbers, some 20 MB, are sent to all tasks to pick out the lines to compare; more are joined by a shuffle.
 SENT_LINES = 300_000
+# Stands for a missing doc_id where lines are put in order; it comes before all others.
+NO_ID = -(2**63)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -74,17 +79,36 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similar(x, y) for x, y in zip(sets[::2], sets[1::2])], dtype=bool)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Places ``p`` of lines that are similar to the earlier line at ``q`` of one of their ``pairs``."""
-    pairs = stage(pairs.distinct(), "line-pairs")
-    wanted = pairs.select("p").union(pairs.select("q")).distinct()
+def _texts(places: DataFrame, lines: DataFrame) -> DataFrame:
+    """``p, line`` for each of the ``places``."""
+    wanted = places.distinct()
     if wanted.count() <= SENT_LINES:
         wanted = F.broadcast(wanted)
-    texts = stage(lines.select(F.struct("doc_id", "line_no").alias("p"), "line").join(wanted, "p"), "compared-lines")
+    return stage(lines.select(F.struct("doc_id", "line_no").alias("p"), "line").join(wanted, "p"), "compared-lines")
+
+
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Places ``p`` of lines that are similar to the line at ``q`` of one of their ``pairs``."""
+    pairs = stage(pairs.distinct(), "line-pairs")
+    texts = _texts(pairs.select("p").union(pairs.select("q")), lines)
     left, right = texts.withColumnRenamed("line", "a"), texts.select(F.col("p").alias("q"), F.col("line").alias("b"))
     return pairs.join(left, "p").join(right, "q").where(_similar("a", "b")).select("p").distinct()
 
 
+def _with_earlier(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """Places of the queries that an earlier member is similar to."""
+    found = []
+    if len(queries) and len(members):
+        members = members.sort_values(["doc_id", "line_no"])
+        places = list(zip(members["doc_id"].tolist(), members["line_no"].tolist()))
+        overlaps = Overlaps(members["line"])
+        for place, (n, common) in zip(zip(queries["doc_id"].tolist(), queries["line_no"].tolist()), overlaps.of(queries["line"])):
+            reached = 100 * common >= SIMILARITY * (n + overlaps.sizes - common)
+            if reached[: bisect_left(places, place)].any():
+                found.append(place)
+    return pd.DataFrame(found, columns=["doc_id", "line_no"])
+
+
 def removed_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no`` (from 0) of every line of ``doc_id, text`` that an earlier line is similar to.
 
@@ -101,23 +125,23 @@ def removed_lines(docs: DataFrame) -> DataFrame:
     shared = stage(ranked.where("rank > 1 or not last").drop("rank", "last"), "shared-shingles")
     enough = shared.groupBy("p").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("size"))
     enough = enough.where(F.col("found") >= least_shared(F.col("size"))).select("p")
-    live = stage(shared.join(enough, "p").withColumn("rank", F.row_number().over(in_order)), "live-shingles")
-    earlier = live.select("shingle", F.col("p").alias("q"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("rank").alias("before"))
-
-    def candidates(later: DataFrame, before: DataFrame) -> DataFrame:
-        n, m, i, j = (F.col(c) for c in "nmij")
-        overlap = F.least(i, j) + F.least(n - i, m - j)
-        fits = (5 * n >= 4 * m) & (5 * m >= 4 * n) & (overlap * (100 + SIMILARITY) >= SIMILARITY * (n + m))
-        joined = later.join(before, "shingle").where((F.col("before") < F.col("rank")) & fits)
-        return joined.select("p", "q")
-
-    # Against the earliest line of a shingle, then some more, then all that are left.
-    settled = stage(_verified(candidates(live, earlier.where("before = 1")), lines), "settled-lines")
-    still_open = live.where("rank > 2").join(settled, "p", "left_anti")
-    more = stage(_verified(candidates(still_open, earlier.where("before between 2 and 9")), lines), "settled-lines")
-    still_open = still_open.where("rank > 10").join(more, "p", "left_anti")
-    last = _verified(candidates(still_open, earlier.where("before > 9")), lines)
-    similar = settled.unionByName(more).unionByName(last)
+    live = stage(shared.join(enough, "p").withColumn("g", F.min("p").over(Window.partitionBy("shingle"))), "live-shingles")
+
+    # First against the earliest line of each shingle, where the places of the shingle in both are known.
+    earliest = live.where("p = g").select("shingle", F.col("n").alias("m"), F.col("i").alias("j"))
+    n, m, i, j = (F.col(c) for c in "nmij")
+    overlap = F.least(i, j) + F.least(n - i, m - j)
+    fits = (5 * n >= 4 * m) & (5 * m >= 4 * n) & (overlap * (100 + SIMILARITY) >= SIMILARITY * (n + m))
+    later = live.where("p <> g")
+    settled = stage(_verified(later.join(earliest, "shingle").where(fits).select("p", F.col("g").alias("q")), lines), "settled-lines")
+
+    # Then those left open against all others that share a shingle of the plain prefix, gathered by its earliest line.
+    members = later.where("i <= n / 5").select("p", "g").distinct()
+    queries = stage(members.join(settled, "p", "left_anti"), "open-lines")
+    members = stage(members.join(queries.select("g").distinct(), "g"), "earlier-lines")
+    texts = _texts(members.select("p"), lines).select("p", F.coalesce("p.doc_id", F.lit(NO_ID)).alias("doc_id"), "p.line_no", "line")
+    found = compare_in_blocks(queries, members, texts, _with_earlier, "doc_id long, line_no int")
+    similar = settled.union(found.select(F.struct(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "line_no").alias("p")).distinct())
 
     kept = first.select(F.struct("f.doc_id", "f.line_no").alias("p")).join(similar, "p", "left_anti")
     kept = kept.select(F.col("p.doc_id").alias("d"), F.col("p.line_no").alias("l"))

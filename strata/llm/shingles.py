@@ -9,7 +9,7 @@ shingle can occur, so ascending numbers are an order of rarity all records share
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -137,6 +137,25 @@ def least_shared(n: Column) -> Column:
     return F.floor(F.ceil(4 * n / 5) / 10) + 1
 
 
+class Overlaps:
+    """How many shingles other texts share with each of some ``texts``; ``sizes`` are the set sizes of these."""
+
+    def __init__(self, texts: Iterable[str]):
+        codes, self.sizes = shingle_sets([split_words(t) for t in texts], WordNumbers({}))
+        order = np.argsort(codes)
+        self.codes, self.owner = codes[order], np.repeat(np.arange(len(self.sizes)), self.sizes)[order]
+
+    def of(self, texts: Iterable[str]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each text its set size and the overlaps."""
+        asked, sizes = shingle_sets([split_words(t) for t in texts], WordNumbers({}))
+        begin, end = np.searchsorted(self.codes, asked), np.searchsorted(self.codes, asked, "right")
+        stops = np.cumsum(sizes)
+        for start, stop in zip(stops - sizes, stops):
+            found = [self.owner[i:j] for i, j in zip(begin[start:stop], end[start:stop]) if j > i]
+            common = np.concatenate(found) if found else self.owner[:0]
+            yield int(stop - start), np.bincount(common, minlength=len(self.sizes))
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two non-empty sets reach the similarity exactly."""
     common = len(np.intersect1d(a, b, assume_unique=True))
