@@ -4,30 +4,19 @@ Dense matrices are rows ``(i, cells)``; sparse ones are triples ``(i, j, v)``.
 Products are exact 64-bit sums (ANSI arithmetic raises on overflow rather
 than wrapping).
 
-When the right-hand matrix B is small (its size is measured first, and only
-a bound-checked B is shipped), the product avoids any shuffle of A:
-
-* dense: B's columns become one array value, computed once as a scalar
-  subquery and shipped with the tasks; each A row is multiplied in place
-  with ``zip_with`` and ``aggregate``;
-* sparse: B is broadcast to a hash join on the inner index.
-
-Beyond the bound both products are shuffle joins on the inner index followed
-by a grouped sum, which Spark pre-aggregates per task.
+Every product joins on the inner index and sums per cell, which Spark
+pre-aggregates in each task. Spark chooses the join from the measured bytes:
+a small right-hand matrix is broadcast, a large one is shuffled. Null cells
+count as nothing in a sum; a sum of null cells alone is null.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest right-hand matrix, in cells or entries, that is shipped whole to
-# every task instead of being joined by shuffle.
-SHIP_LIMIT = 4_000_000
-
-
 @dataclass(frozen=True)
 class DenseShape:
     rows: int
@@ -42,10 +31,10 @@ class DenseShape:
         ok = (
             self.rows == self.distinct_i == self.max_i
             and self.min_i == 1
-            and self.min_width == self.max_width
+            and self.min_width == self.max_width > 0
         )
         if not ok:
-            raise ValueError(f"right-hand matrix must have rows 1..K of equal width, got {self}")
+            raise ValueError(f"right-hand matrix must have rows 1..K of one width above 0, got {self}")
         return self.rows
 
 
@@ -69,50 +58,29 @@ def dense_to_coo(m: DataFrame) -> DataFrame:
     )
 
 
-def dense_matmul(a: DataFrame, b: DataFrame, ship_limit: int = SHIP_LIMIT) -> DataFrame:
+def dense_matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     """``(i, j, v)`` for every A row i and B column j: ``Σ_k A[i,k]·B[k,j]``.
 
-    B's rows must be 1..K of one width n, and every A row must hold K cells;
+    B's rows must be 1..K of one width n above 0, and every A row must hold K cells;
     any other shape raises an error instead of giving a result.
     """
-    shape = dense_shape(b)
-    k = shape.check_inner()
-    n = shape.max_width
+    k = dense_shape(b).check_inner()
     width_error = F.raise_error(F.lit(f"left-hand matrix rows must hold {k} cells"))
     checked = a.select("i", F.when(F.size("cells") == k, F.col("cells")).otherwise(width_error).alias("cells"))
-    if k * n <= ship_limit:
-        rows = b.agg(F.sort_array(F.collect_list(F.struct("i", "cells"))).alias("rows"))
-        columns = rows.select(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(n - 1)),
-                lambda j: F.transform("rows", lambda r: F.get(r["cells"], j)),
-            )
-        ).scalar()
-        # The columns enter as a plain column: subqueries may not sit inside lambdas.
-        shipped = checked.select("i", "cells", columns.alias("_b_columns"))
-        products = F.transform(
-            "_b_columns",
-            lambda col: F.aggregate(
-                F.zip_with("cells", col, lambda x, y: x.cast("bigint") * y.cast("bigint")),
-                F.lit(0).cast("bigint"),
-                lambda acc, z: acc + z,
-            ),
-        )
-        return shipped.select("i", F.posexplode(products).alias("pos", "v")).select(
-            "i", (F.col("pos") + 1).cast("bigint").alias("j"), "v"
-        )
     left = dense_to_coo(checked).withColumnRenamed("j", "k").withColumnRenamed("v", "a")
-    right = dense_to_coo(b).withColumnRenamed("i", "k").withColumnRenamed("v", "b")
-    return coo_product(left, right)
+    # B joins as whole rows, so that a shuffle of it moves no indexes of cells.
+    rows = left.join(b.select(F.col("i").alias("k"), "cells"), "k")
+    cells = rows.select("i", "a", F.posexplode("cells").alias("pos", "b"))
+    return cells.groupBy("i", (F.col("pos") + 1).cast("bigint").alias("j")).agg(_sum_of_products())
+
+
+def _sum_of_products() -> Column:
+    return F.sum(F.col("a").cast("bigint") * F.col("b").cast("bigint")).alias("v")
 
 
 def coo_product(left: DataFrame, right: DataFrame) -> DataFrame:
     """``(i, j, v)`` from ``left (i, k, a)`` and ``right (k, j, b)`` joined on k."""
-    return (
-        left.join(right, "k")
-        .groupBy("i", "j")
-        .agg(F.sum(F.col("a").cast("bigint") * F.col("b").cast("bigint")).alias("v"))
-    )
+    return left.join(right, "k").groupBy("i", "j").agg(_sum_of_products())
 
 
 def summed_entries(m: DataFrame) -> DataFrame:
@@ -120,18 +88,16 @@ def summed_entries(m: DataFrame) -> DataFrame:
     return m.groupBy("i", "j").agg(F.sum(F.col("v").cast("bigint")).alias("v"))
 
 
-def sparse_matmul(a: DataFrame, b: DataFrame, ship_limit: int = SHIP_LIMIT) -> DataFrame:
+def sparse_matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     """``(i, j, v)`` for every cell reached by some inner index k, zero sums included."""
     left = summed_entries(a).select("i", F.col("j").alias("k"), F.col("v").alias("a"))
     right = summed_entries(b).select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    if right.count() <= ship_limit:
-        right = F.broadcast(right)
     return coo_product(left, right)
 
 
-def sparse_matmul_all_cells(a: DataFrame, b: DataFrame, ship_limit: int = SHIP_LIMIT) -> DataFrame:
+def sparse_matmul_all_cells(a: DataFrame, b: DataFrame) -> DataFrame:
     """Every cell of A's rows × columns 1..n (n = B's largest column), zeros included."""
     n = b.agg(F.max("j")).scalar()
     grid = a.select("i").distinct().select("i", F.explode(F.sequence(F.lit(1).cast("bigint"), n)).alias("j"))
-    product = sparse_matmul(a, b, ship_limit)
+    product = sparse_matmul(a, b)
     return grid.join(product, ["i", "j"], "left").select("i", "j", F.coalesce("v", F.lit(0).cast("bigint")).alias("v"))

@@ -195,9 +195,7 @@ def test_dense_products_any_shape(spark):
     a = spark.createDataFrame([(1, [1]), (2, [2]), (3, [3])], "i bigint, cells array<bigint>")
     b = spark.createDataFrame([(1, [4, 5])], "i bigint, cells array<bigint>")
     want = {(1, 1): 4, (1, 2): 5, (2, 1): 8, (2, 2): 10, (3, 1): 12, (3, 2): 15}
-    for limit in (matrix.SHIP_LIMIT, 0):
-        got = {(r["i"], r["j"]): r["v"] for r in matrix.dense_matmul(a, b, ship_limit=limit).collect()}
-        assert got == want
+    assert {(r["i"], r["j"]): r["v"] for r in matrix.dense_matmul(a, b).collect()} == want
     bad_b = spark.createDataFrame([(1, [4, 5]), (3, [1, 1])], "i bigint, cells array<bigint>")
     with pytest.raises(ValueError):
         matrix.dense_matmul(a, bad_b)
@@ -206,6 +204,27 @@ def test_dense_products_any_shape(spark):
         matrix.dense_matmul(wide_a, b).collect()
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_dense_product_of_null_cells_does_not_depend_on_the_join(spark, broadcast_bytes):
+    schema = "i bigint, cells array<bigint>"
+    a = spark.createDataFrame([(1, [None, 2]), (2, [None, None])], schema)
+    b = spark.createDataFrame([(1, [7]), (2, [2])], schema)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        got = {(r["i"], r["j"]): r["v"] for r in matrix.dense_matmul(a, b).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {(1, 1): 4, (2, 1): None}
+
+
+def test_dense_product_refuses_rows_without_cells(spark):
+    schema = "i bigint, cells array<bigint>"
+    a, b = spark.createDataFrame([(1, [1])], schema), spark.createDataFrame([(1, [])], schema)
+    with pytest.raises(ValueError):
+        matrix.dense_matmul(a, b)
+
+
 def test_sparse_zero_cells(spark):
     schema = "i bigint, j bigint, v bigint"
     a = spark.createDataFrame([(1, 1, 2)], schema)
@@ -213,7 +232,7 @@ def test_sparse_zero_cells(spark):
     assert [tuple(r) for r in matrix.sparse_matmul(a, b).collect()] == [(1, 1, 6)]
     a2 = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (2, 2, 0), (2, 2, 0)], schema)
     b2 = spark.createDataFrame([(1, 1, 1), (2, 1, -1), (1, 2, 5)], schema)
-    got = {(r["i"], r["j"]): r["v"] for r in matrix.sparse_matmul(a2, b2, ship_limit=0).collect()}
+    got = {(r["i"], r["j"]): r["v"] for r in matrix.sparse_matmul(a2, b2).collect()}
     assert got == {(1, 1): 0, (1, 2): 5, (2, 1): 0}
     cells = {(r["i"], r["j"]): r["v"] for r in matrix.sparse_matmul_all_cells(a2, b2).collect()}
     assert cells == {(1, 1): 0, (1, 2): 5, (2, 1): 0, (2, 2): 0}

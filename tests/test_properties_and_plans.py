@@ -49,7 +49,6 @@ def test_dense_and_sparse_products_agree(spark):
     dense = matrix.dense_matmul(a, b)
     sparse = matrix.sparse_matmul(matrix.dense_to_coo(a), matrix.dense_to_coo(b))
     assert rows_of_spark(dense) == rows_of_spark(sparse)
-    assert rows_of_spark(dense) == rows_of_spark(matrix.dense_matmul(a, b, ship_limit=0))
 
 
 def test_normalised_ranks_sum_to_one(spark, out_dir):
