@@ -22,7 +22,6 @@ an incomplete version that is never read, and nothing is deleted.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,15 +94,10 @@ def run_ranks(
     if done is None:
         finished[0] = write_version(ops.start_ranks(nodes, start), step_path(0), inputs=inputs)
         done = 0
-    # Links are shuffled by source once and kept for all steps; each step then
-    # moves only the rank vector and the per-destination partial sums.
-    by_src = weights.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for k in range(done + 1, iterations + 1):
-            ranks = spark.read.parquet(finished[k - 1])
-            finished[k] = write_version(ops.rank_step(by_src, ranks, n_nodes, d, scale), step_path(k), inputs=inputs)
-    finally:
-        by_src.unpersist()
+    # The links aren't pinned by source: adaptive execution can then split a source with very many of them.
+    for k in range(done + 1, iterations + 1):
+        ranks = spark.read.parquet(finished[k - 1])
+        finished[k] = write_version(ops.rank_step(weights, ranks, n_nodes, d, scale), step_path(k), inputs=inputs)
     return spark.read.parquet(finished[iterations]).select("id", "rank")
 
 

@@ -73,15 +73,13 @@ def recommend(
     user's ratings. ``weight='s'`` sums every rating row instead of taking
     the largest preference per item.
 
-    The rated rows are hash-partitioned by user once and kept: the vectors
-    and the per-item counts find them already grouped, and the scores are
-    partially summed per user inside each task before their shuffle. The
+    The rated rows are read once and kept as they are, not gathered by user. The
     item pairs are joined on (user, bucket), which splits a user with a very
     long history over many tasks (see ``recommend.item_pairs``).
     """
     root = work_dir(spark, "recommend", out_dir=out_dir)
     inputs = input_paths(tables_dir, "ratings")
-    rows = _rows(spark, tables_dir).repartition("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         persist_table(spark, ops.user_vectors(rows), f"{root}/user_vectors", inputs)
         items = ops.user_items(rows)
