@@ -99,6 +99,19 @@ def shingle_sets(records: list[list[bytes]], numbers: WordNumbers) -> tuple[np.n
     return codes[new], np.bincount(owner[new], minlength=len(records))
 
 
+def word_sets(records: list[list[bytes]], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of all records behind each other as signed 64-bit numbers, each record's set size, and how often each word occurs in it."""
+    lengths = np.fromiter(map(len, records), np.int64, len(records))
+    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(records)), np.uint64, int(lengths.sum())).astype(np.int64)
+    owner = np.repeat(np.arange(len(records)), lengths)
+    order = np.lexsort((words, owner))
+    words, owner = words[order], owner[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
+    starts = np.flatnonzero(new)
+    return words[new], np.bincount(owner[new], minlength=len(records)), np.diff(np.append(starts, len(words)))
+
+
 def set_keys(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two independent 64-bit hashes of each set, which together tell sets apart."""
     filled = np.flatnonzero(sizes)

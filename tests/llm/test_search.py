@@ -1,28 +1,43 @@
-"""Exact and approximate search against brute force, on vectors and postings made up for the tests."""
+"""Exact and approximate search against brute force, on vectors and texts made up for the tests."""
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import neighbours, search
 
 
-def test_wand_equals_exhaustive_scoring(monkeypatch):
+def test_search_equals_exhaustive_scoring_of_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(search, "DENSE_WORDS", 6)
+    monkeypatch.setattr(search, "BATCH_WORDS", 700)
     draw = random.Random(1)
-    monkeypatch.setattr(search, "BLOCK_POSTINGS", 2)
-    for _ in range(1500):
-        lists, scores = [], {}
-        for _ in range(draw.randint(1, 5)):
-            docs = sorted(draw.sample(range(40), draw.randint(1, 30)))
-            lists.append(search.Postings(docs, [draw.choice([0.5, 1.0, draw.random()]) for _ in docs]))
-            for doc, score in zip(docs, lists[-1].scores):
-                scores.setdefault(doc, []).append(score)
-        k, skip = draw.randint(1, 6), draw.choice([None, 3])
-        best = sorted((-sum(sorted(v)), doc) for doc, v in scores.items() if doc != skip)[:k]
-        assert search.block_max_wand(lists, k, skip) == [(-score, doc) for score, doc in best]
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(draw.choices(words, [1 / (i + 1) for i in range(150)], k=draw.randint(1, 90))) for _ in range(300)]
+    texts += texts[:40]  # copies have equal scores
+    bags = [Counter(t.split()) for t in texts]
+    df = Counter(w for bag in bags for w in bag)
+    average = sum(map(Counter.total, bags)) / len(bags)
+
+    def score(query, bag):
+        norm = 1.2 * (0.25 + 0.75 * bag.total() / average)
+        shared = [w for w in query if w in bag]
+        return sum(math.log(1 + (len(bags) - df[w] + 0.5) / (df[w] + 0.5)) * bag[w] * 2.2 / (bag[w] + norm) for w in shared)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = defaultdict(list)
+    for r in search.search(docs, F.col("doc_id") % 5 == 0).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append((r["doc_id"], r["score"]))
+    for query in range(0, len(texts), 5):
+        scores = [(-round(score(bags[query], bag), 9), doc) for doc, bag in enumerate(bags) if doc != query]
+        best = [(doc, -s) for s, doc in sorted(scores) if s < 0][:10]
+        assert [d for d, _ in got[query]] == [d for d, _ in best]
+        assert [s for _, s in got[query]] == pytest.approx([s for _, s in best])
 
 
 def test_search_finds_the_document_that_shares_words(spark):
