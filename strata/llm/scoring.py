@@ -22,6 +22,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ FREQUENT = 5e-4
 BLOCK_TOKENS = 2_000_000
 
 _BLOCKS = (
-    "block string, doc_ids array<long>, training array<boolean>, lengths array<long>, tokens binary,"
+    "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, tokens binary,"
     " words array<string>, counts array<long>"
 )
 
@@ -44,20 +45,21 @@ def code_blocks(docs: DataFrame) -> DataFrame:
     """Rows of ``doc_id, text, training`` as blocks of word numbers; the empty word stands for the end.
 
     ``words`` lists a block's distinct words and ``counts`` how often each
-    occurs in its training texts.
+    occurs in its training texts. ``block`` is unique in the written table,
+    whatever rows repeat.
     """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         numbers: dict[bytes, int] = defaultdict(count().__next__)
-        size = 0
+        size, blocks = 0, count(TaskContext.get().partitionId() << 32)
 
         def block() -> pa.RecordBatch:
             tokens = np.concatenate([r[2] for r in rows])
             learned = np.concatenate([r[2] for r in rows if r[1]] or [np.zeros(0, np.int32)])
             return pa.RecordBatch.from_pydict(
                 {
-                    "block": [f"{rows[0][0]}-{rows[-1][0]}-{len(rows)}-{size}"],
+                    "block": [next(blocks)],
                     "doc_ids": pa.array([[r[0] for r in rows]], pa.list_(pa.int64())),
                     "training": [[r[1] for r in rows]],
                     "lengths": [[len(r[2]) for r in rows]],

@@ -10,6 +10,7 @@ from array import array
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import language, lines, mixing, near_duplicates, packing, scoring, token_counts, token_files
@@ -190,6 +191,13 @@ def test_scores(spark, tables_dir, rows):
         assert r["n_known"] == sum(t in known for t in tokens) and r["score"] < 0
 
 
+def test_repeated_rows_are_all_scored(docs, rows):
+    got = defaultdict(list)
+    for r in scoring.score(docs.union(docs), F.lit(True)).collect():
+        got[r["doc_id"]].append((r["n_tokens"], round(r["score"], 9)))
+    assert all(len(got[i]) == 2 and got[i][0] == got[i][1] and got[i][0][0] == len(_words(t)) + 1 for i, t, *_ in rows)
+
+
 def test_language_accuracy_and_odd_texts(spark, docs):
     vowels = {"aa": "a e i".split(), "oo": "o u y".split()}
     draw = random.Random(3)
