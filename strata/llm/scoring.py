@@ -2,16 +2,15 @@
 
 A text is its words (A-Z lower-cased) and one end token; words that the
 training texts don't hold are one and the same unknown token. The automaton's
-states are histories: a frequent previous word has arcs to the frequent words
+states are histories: every word of the training texts has arcs to all words
 seen after it and a failure arc, weighted with what discounting leaves, to the
 root. The root has an arc for each word of the training texts and one for the
 unknown token. A text is walked once from left to right; the probabilities of
 all continuations of a state add up to one.
 
-The vocabulary grows with the corpus and is never sent whole to a task. Texts
-are coded into blocks with a word list each, and a block is joined with the
-counts of its own words. Only the frequent words, at most ``1 / FREQUENT`` of
-them, and the arcs between them go to all tasks.
+Words and word pairs grow with the corpus and are never sent whole to a task.
+Texts are coded into blocks with a word list each, and a block is joined with
+the counts of its own words and pairs.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.staging import stage
@@ -31,20 +31,26 @@ from strata.llm.words import in_slices, split_words
 from strata.sources import read_table
 
 DISCOUNT = 0.75
-# Least share of the training tokens for a word to be a history of its own.
-FREQUENT = 5e-4
 BLOCK_TOKENS = 2_000_000
 
 _BLOCKS = (
     "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, tokens binary,"
-    " words array<string>, counts array<long>"
+    " words array<long>, counts array<long>"
 )
 
 
+def _number(word: bytes) -> int:
+    """A word's 64-bit hash, which stands for it in all tables."""
+    return xxhash.xxh64_intdigest(word) - 2**63
+
+
+END = _number(b"")
+
+
 def code_blocks(docs: DataFrame) -> DataFrame:
-    """Rows of ``doc_id, text, training`` as blocks of word numbers; the empty word stands for the end.
+    """Rows of ``doc_id, text, training`` as blocks of places in a word list; the empty word stands for the end.
 
-    ``words`` lists a block's distinct words and ``counts`` how often each
+    ``words`` lists a block's distinct words by their hash and ``counts`` how often each
     occurs in its training texts. ``block`` is unique in the written table,
     whatever rows repeat.
     """
@@ -64,7 +70,7 @@ def code_blocks(docs: DataFrame) -> DataFrame:
                     "training": [[r[1] for r in rows]],
                     "lengths": [[len(r[2]) for r in rows]],
                     "tokens": [tokens.tobytes()],
-                    "words": pa.array([list(numbers)], pa.list_(pa.string())),
+                    "words": pa.array([[_number(w) for w in numbers]], pa.list_(pa.int64())),
                     "counts": [np.bincount(learned, minlength=len(numbers))],
                 }
             )
@@ -94,61 +100,42 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     one place for unknown words, ``score`` the automaton's. A null text is
     empty: its only token is the end.
     """
-    spark = docs.sparkSession
     blocks = stage(code_blocks(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))), "coded-texts")
-    pairs = F.inline(F.arrays_zip("words", "counts")).alias("word", "n")
-    counts = stage(blocks.select(pairs).groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
+    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("pos", "w")).select("block", "pos", "w.*")
+    counts = stage(words.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("c")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
 
-    def chance(c: np.ndarray) -> np.ndarray:
-        """Probability at the root of words that occur ``c`` times."""
-        return np.where(c > 0, c - DISCOUNT, DISCOUNT * kinds) / total if total else np.ones(len(c))
-
-    frequent = counts.where((F.col("c") > 0) & (F.col("c") >= FREQUENT * total)).orderBy("word").collect()
-    places = {r["word"]: i for i, r in enumerate(frequent)}
-    width = len(frequent)
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(width * width, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                place = np.array([places.get(w, -1) for w in row["words"]])[np.frombuffer(row["tokens"], np.int32)]
-                before = _histories(place, row["lengths"], places.get("", -1))
-                known = (place >= 0) & (before >= 0) & np.repeat(row["training"], row["lengths"])
-                seen += np.bincount(before[known] * width + place[known], minlength=width * width)
-        pair = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"pair": pair, "n": seen[pair]})
-
-    followed = blocks.select("words", "tokens", "lengths", "training").mapInArrow(follow, "pair long, n long")
-    after = {r["pair"]: r["n"] for r in followed.groupBy("pair").agg(F.sum("n").alias("n")).collect()} if width else {}
-
-    often = np.array([r["c"] for r in frequent], float)
-    arcs = np.zeros((width, width))
-    for pair, n in after.items():
-        arcs[divmod(pair, width)] = (n - DISCOUNT) / often[pair // width]
-    left = 1 - arcs.sum(1)
-    automaton = spark.sparkContext.broadcast((np.log10(arcs + left[:, None] * chance(often)), np.log10(left)))
-
-    def walk(key: tuple, block: pa.Table, words: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        order = np.argsort(words["pos"].to_numpy())
-        c = words["c"].to_numpy()[order]
-        place = np.array([places.get(w, -1) for w in words["word"].to_pylist()])[order]
-        tokens = np.frombuffer(row["tokens"], np.int32)
-        arcs, left = automaton.value
-        here, steps = place[tokens], np.log10(chance(c))[tokens]
-        # The state at each token is the word before it, or the root if that word has no state.
-        state = _histories(here, row["lengths"], places.get("", -1))
-        direct, failed = (state >= 0) & (here >= 0), (state >= 0) & (here < 0)
-        steps[direct] = arcs[state[direct], here[direct]]
-        steps[failed] += left[state[failed]]
-        begins = np.cumsum([0, *row["lengths"][:-1]])
+    # Each pair of a block next to its count in all training texts; the first row of a pair stands for it.
+    same = Window.partitionBy("word", "next")
+    pairs = blocks.select("block", "tokens", "lengths", "training", "words").mapInArrow(_pairs, "block long, pos int, word long, next long, n int")
+    order = F.row_number().over(same.orderBy("block")) == 1
+    pairs = stage(pairs.select("block", "pos", "word", F.sum("n").over(same).alias("n"), order.alias("first")).where("n > 0"), "word-pairs")
+    followers = pairs.where("first").groupBy("word").agg(F.count(F.lit(1)).alias("followers"))
+    counts = counts.join(followers, "word", "left")
+
+    def walk(key: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
+        row = {c: block[c][0] for c in block.column_names}
+        lengths = row["lengths"].values.to_numpy()
+        tokens = np.frombuffer(row["tokens"].as_py(), np.int32)
+        width = row["width"].as_py()
+        codes, pair = np.unique(_pair_codes(tokens, lengths, row["start"].as_py(), width), return_inverse=True)
+        pos, n, follow = (found[c].to_numpy() for c in ("pos", "n", "followers"))
+        c, followed, seen = np.zeros(width, np.int64), np.zeros(width, np.int64), np.zeros(len(codes), np.int64)
+        single = follow >= 0
+        c[pos[single]], followed[pos[single]], seen[pos[~single]] = n[single], follow[single], n[~single]
+        root = np.where(c > 0, c - DISCOUNT, DISCOUNT * kinds) / total if total else np.ones(width)
+        before, here = np.divmod(codes, width)
+        # A word without a count has no state: the automaton is at its root.
+        often = np.maximum(c[before], 1)
+        left = np.where(c[before] > 0, DISCOUNT * followed[before] / often, 1)
+        steps = np.log10(np.maximum(seen - DISCOUNT, 0) / often + left * root[here])[pair]
+        begins = np.cumsum(lengths) - lengths
         base = np.log10((c + 1) / (total + kinds + 1))
         return pa.table(
             {
-                "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                "training": row["training"],
-                "n_tokens": row["lengths"],
+                "doc_id": row["doc_ids"].values,
+                "training": row["training"].values,
+                "n_tokens": lengths,
                 "n_known": np.add.reduceat((c > 0).astype(np.int64)[tokens], begins),
                 "train_tokens": np.full(len(begins), total, np.int64),
                 "base_score": np.add.reduceat(base[tokens], begins),
@@ -156,11 +143,15 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
             }
         )
 
-    looked_up = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("pos", "word")).join(counts, "word")
+    # Rows of single words have the number of their followers, rows of pairs have -1.
+    looked_up = words.select("block", "pos", F.col("words").alias("word")).join(counts.where("c > 0"), "word")
+    looked_up = looked_up.select("block", "pos", F.col("c").alias("n"), F.coalesce("followers", F.lit(0)).alias("followers"))
+    looked_up = looked_up.union(pairs.select("block", "pos", "n", F.lit(-1).cast("long")))
+    start = F.array_position("words", F.lit(END)).cast("int") - 1
     return (
-        blocks.select("block", "doc_ids", "training", "lengths", "tokens")
+        blocks.select("block", "doc_ids", "training", "lengths", "tokens", F.size("words").alias("width"), start.alias("start"))
         .groupBy("block")
-        .cogroup(looked_up.select("of_block", "pos", "word", "c").groupBy("of_block"))
+        .cogroup(looked_up.withColumnRenamed("block", "of_block").groupBy("of_block"))
         .applyInArrow(
             walk,
             "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
@@ -168,12 +159,30 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     )
 
 
-def _histories(place: np.ndarray, lengths: list[int], start: int) -> np.ndarray:
-    """The state before each token: the place of the token before it, and ``start`` at the head of a text."""
-    before = np.empty_like(place)
-    before[1:] = place[:-1]
-    before[np.cumsum([0, *lengths[:-1]])] = start
-    return before
+def _pair_codes(tokens: np.ndarray, lengths: np.ndarray, start: int, width: int) -> np.ndarray:
+    """Each token and the one before it as one number; at the head of a text that is ``start``."""
+    before = np.empty(len(tokens), np.int64)
+    before[1:] = tokens[:-1]
+    before[np.cumsum(lengths) - lengths] = start
+    return before * width + tokens
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct word pairs of each block in ascending order of their codes, with their number in training texts."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            block, tokens, lengths, training, words = (c[i] for c in batch.columns)
+            lengths, words = lengths.values.to_numpy(), words.values.to_numpy()
+            tokens, start = np.frombuffer(tokens.as_py(), np.int32), int(np.flatnonzero(words == END)[0])
+            codes, pair = np.unique(_pair_codes(tokens, lengths, start, len(words)), return_inverse=True)
+            learned = np.repeat(training.values.to_numpy(zero_copy_only=False), lengths)
+            before, here = np.divmod(codes, len(words))
+            columns = [
+                np.full(len(codes), block.as_py()), np.arange(len(codes), dtype=np.int32), words[before], words[here],
+                np.bincount(pair[learned], minlength=len(codes)).astype(np.int32),
+            ]
+            whole = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "pos", "word", "next", "n"])
+            yield from in_slices([whole], 100_000)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
 from array import array
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,6 +192,28 @@ def test_scores(spark, tables_dir, rows):
         assert r["n_known"] == sum(t in known for t in tokens) and r["score"] < 0
 
 
+def test_scores_use_every_word_pair_of_the_training_texts(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_TOKENS", 2000)
+    rare = " ".join(f"w{i}" for i in range(2500))
+    texts = [(0, rare), (1, "w7 w8 w9 w7 w8"), (2, "w8 w7 new w9"), (3, None), (4, "w100 w101 w102")]
+    learned = {0, 1, 3}
+    words, pairs, followers = Counter(), Counter(), defaultdict(set)
+    for a, b in (p for i, t in texts if i in learned for p in zip(["", *_words(t)], [*_words(t), ""])):
+        words[b] += 1
+        pairs[a, b] += 1
+        followers[a].add(b)
+
+    def chance(a, b):
+        root = (words[b] - 0.75 if words[b] else 0.75 * len(words)) / words.total()
+        return (max(pairs[a, b] - 0.75, 0) + 0.75 * len(followers[a]) * root) / words[a] if words[a] else root
+
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    got = {r["doc_id"]: r["score"] for r in scoring.score(docs, F.col("doc_id").isin(learned)).collect()}
+    for i, text in texts:
+        tokens = ["", *_words(text), ""]
+        assert got[i] == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(tokens, tokens[1:])))
+
+
 def test_repeated_rows_are_all_scored(docs, rows):
     got = defaultdict(list)
     for r in scoring.score(docs.union(docs), F.lit(True)).collect():
