@@ -1,17 +1,17 @@
 """Removal of repeated and near-repeated lines across documents by an exact set-similarity join.
 
-A line is the set of its five-word shingles (A-Z lower-cased; a shorter line is
-one shingle). It is removed if an earlier line, in order of ``doc_id`` and line
-number, has a Jaccard similarity of at least 0.8 with it. Equal sets are
-settled by their hash. The others are joined on their rarest shingles: two
-similar sets must share one of the first few in a common order of rarity
-(prefix filter), be of similar size (length filter) and have enough shingles
-left behind the shared one (positional filter). What passes is verified.
-
-Lines that share a rare shingle are first compared with the earliest of them
-only, which settles groups of near copies in linear time. The lines that this
-leaves open are compared with all earlier ones inside tasks, in blocks of
-bounded size, so that pairs are never written out.
+A line is the set of its words (A-Z lower-cased). It is removed if an earlier
+line, in order of ``doc_id`` and line number, has a Jaccard similarity of at
+least 0.8 with it. Equal sets are settled by their hash. The others are joined
+on their rarest words: two similar sets must share one of the first few in a
+common order of rarity (prefix filter), be of similar size (length filter),
+have enough words left behind the shared one (positional filter) and differ in
+few bits of a short signature (bitmap filter). What passes is verified.
+
+Lines that share a rare word are first compared with the earliest of them only,
+which settles groups of near copies in linear time. Lines that this leaves open
+and that another one passes the filters with are compared inside tasks, in
+blocks of bounded size, so that pairs are never written out.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from strata.llm.blocks import compare_in_blocks
 from strata.llm.shingles import (
-    SIMILARITY, Overlaps, WordNumbers, first_of_each, frequency_classes, least_shared, rarest_needed, set_keys, shingle_sets, similar,
+    SIMILARITY, Overlaps, WordNumbers, first_of_each, set_keys, similar, word_sets,
 )
 from strata.llm.staging import stage
 from strata.llm.words import in_slices, split_words
@@ -39,14 +39,45 @@ from strata.sources import read_table
 SENT_LINES = 300_000
 # Stands for a missing doc_id where lines are put in order; it comes before all others.
 NO_ID = -(2**63)
+# Words are counted in this many places by their hash, so that the counts fit into every task. Words in one place count together.
+COUNTERS_BITS = 22
+
+
+def _counter(words: np.ndarray) -> np.ndarray:
+    return (words.astype(np.uint64) >> np.uint64(64 - COUNTERS_BITS)).astype(np.int64)
+
+
+def _word_counts(docs: DataFrame) -> np.ndarray:
+    """How often the words of each counter occur in all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, counts = WordNumbers({}), np.zeros(1 << COUNTERS_BITS, np.int64)
+        for batch in in_slices(batches):
+            words, _, found = word_sets([[w for t in batch.column(0).to_pylist() for w in split_words(t)]], numbers)
+            np.add.at(counts, _counter(words), found)
+        used = np.flatnonzero(counts)
+        yield from in_slices([pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])], 100_000)
+
+    found = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTERS_BITS, np.int32)
+    counts[found["counter"].to_numpy()] = np.minimum(found["n"].to_numpy(), 2**31 - 1)
+    return counts
+
+
+def _signatures(words: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit numbers for each non-empty set; sets that differ in some words differ in no more bits."""
+    bits = words.astype(np.uint64)
+    bit, half = np.uint64(1) << (bits >> np.uint64(10) & np.uint64(63)), bits >> np.uint64(16) & np.uint64(1)
+    starts = np.cumsum(sizes) - sizes
+    return [np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), starts).astype(np.int64) if len(sizes) else sizes for i in (0, 1)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with words: its place, text, set hash, set size and rarest shingles."""
-    classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(docs))
+    """One row per line with words: its place, text, set hash, set size, signature and rarest words."""
+    counts = docs.sparkSession.sparkContext.broadcast(_word_counts(docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers(classes.value)
+        numbers = WordNumbers({})
         for batch in in_slices(batches):
             places, texts, records = [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -55,26 +86,27 @@ def _lines(docs: DataFrame) -> DataFrame:
                         places.append((doc_id, line_no))
                         texts.append(line)
                         records.append(words)
-            codes, sizes = shingle_sets(records, numbers)
+            codes, sizes, _ = word_sets(records, numbers, lambda words: counts.value[_counter(words)])
             high, low = set_keys(codes, sizes)
-            # Small sets are similar only if they are equal.
-            prefix = first_of_each(codes, sizes, np.where(sizes >= 5, rarest_needed(sizes), 0))
+            # Similar sets differ from each other in a fifth of their words at most.
+            prefix = first_of_each(codes, sizes, np.where(sizes >= 5, sizes // 5 + 1, 0))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([p[0] for p in places], pa.int64()), pa.array([p[1] for p in places], pa.int32()),
-                    pa.array(texts, pa.string()), pa.array(high), pa.array(low), pa.array(sizes, pa.int32()), prefix,
+                    pa.array(texts, pa.string()), pa.array(high), pa.array(low), pa.array(sizes, pa.int32()),
+                    *map(pa.array, _signatures(codes, sizes)), prefix,
                 ],
-                names=["doc_id", "line_no", "line", "high", "low", "n", "prefix"],
+                names=["doc_id", "line_no", "line", "high", "low", "n", "s", "t", "prefix"],
             )
 
-    schema = "doc_id long, line_no int, line string, high long, low long, n int, prefix array<long>"
+    schema = "doc_id long, line_no int, line string, high long, low long, n int, s long, t long, prefix array<long>"
     return stage(docs.select("doc_id", "text").mapInArrow(cut, schema), "lines")
 
 
 @F.pandas_udf(BooleanType())
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     texts = [split_words(line) for pair in zip(a, b) for line in pair]
-    codes, sizes = shingle_sets(texts, WordNumbers({}))
+    codes, sizes, _ = word_sets(texts, WordNumbers({}))
     sets = np.split(codes, np.cumsum(sizes)[:-1])
     return pd.Series([similar(x, y) for x, y in zip(sets[::2], sets[1::2])], dtype=bool)
 
@@ -101,7 +133,7 @@ def _with_earlier(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     if len(queries) and len(members):
         members = members.sort_values(["doc_id", "line_no"])
         places = list(zip(members["doc_id"].tolist(), members["line_no"].tolist()))
-        overlaps = Overlaps(members["line"])
+        overlaps = Overlaps(members["line"], word_sets)
         for place, (n, common) in zip(zip(queries["doc_id"].tolist(), queries["line_no"].tolist()), overlaps.of(queries["line"])):
             reached = 100 * common >= SIMILARITY * (n + overlaps.sizes - common)
             if reached[: bisect_left(places, place)].any():
@@ -109,6 +141,16 @@ def _with_earlier(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["doc_id", "line_no"])
 
 
+def _fit(a: str, b: str) -> Column:
+    """Whether the lines of two rows with a common word can be similar; ``a`` and ``b`` are the prefixes of their columns."""
+    (n, i, s, t), (m, j, u, v) = ([F.col(f"{side}.{c}") for c in "nist"] for side in (a, b))
+    # Words before the common one are shared among themselves, those behind it too.
+    overlap = F.least(i, j) + F.least(n - i, m - j)
+    bits = F.bit_count(s.bitwiseXOR(u)) + F.bit_count(t.bitwiseXOR(v))
+    sizes = (100 * n >= SIMILARITY * m) & (100 * m >= SIMILARITY * n)
+    return sizes & (overlap * (100 + SIMILARITY) >= SIMILARITY * (n + m)) & (bits * (100 + SIMILARITY) <= (100 - SIMILARITY) * (n + m))
+
+
 def removed_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no`` (from 0) of every line of ``doc_id, text`` that an earlier line is similar to.
 
@@ -116,30 +158,25 @@ def removed_lines(docs: DataFrame) -> DataFrame:
     expected to be unique; null ids come first.
     """
     lines = _lines(docs)
-    first = stage(lines.groupBy("high", "low").agg(F.min(F.struct("doc_id", "line_no", "n", "prefix")).alias("f")), "distinct-lines")
-    rarest = first.select(F.struct("f.doc_id", "f.line_no").alias("p"), "f.n", F.posexplode("f.prefix").alias("i", "shingle"))
-
-    # Shingles that only one set has among its rarest can't lead to a pair, nor can sets with few others.
-    in_order = Window.partitionBy("shingle").orderBy("p")
-    ranked = rarest.withColumn("rank", F.row_number().over(in_order)).withColumn("last", F.lead("n").over(in_order).isNull())
-    shared = stage(ranked.where("rank > 1 or not last").drop("rank", "last"), "shared-shingles")
-    enough = shared.groupBy("p").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("size"))
-    enough = enough.where(F.col("found") >= least_shared(F.col("size"))).select("p")
-    live = stage(shared.join(enough, "p").withColumn("g", F.min("p").over(Window.partitionBy("shingle"))), "live-shingles")
-
-    # First against the earliest line of each shingle, where the places of the shingle in both are known.
-    earliest = live.where("p = g").select("shingle", F.col("n").alias("m"), F.col("i").alias("j"))
-    n, m, i, j = (F.col(c) for c in "nmij")
-    overlap = F.least(i, j) + F.least(n - i, m - j)
-    fits = (5 * n >= 4 * m) & (5 * m >= 4 * n) & (overlap * (100 + SIMILARITY) >= SIMILARITY * (n + m))
-    later = live.where("p <> g")
-    settled = stage(_verified(later.join(earliest, "shingle").where(fits).select("p", F.col("g").alias("q")), lines), "settled-lines")
-
-    # Then those left open against all others that share a shingle of the plain prefix, gathered by its earliest line.
-    members = later.where("i <= n / 5").select("p", "g").distinct()
-    queries = stage(members.join(settled, "p", "left_anti"), "open-lines")
-    members = stage(members.join(queries.select("g").distinct(), "g"), "earlier-lines")
-    texts = _texts(members.select("p"), lines).select("p", F.coalesce("p.doc_id", F.lit(NO_ID)).alias("doc_id"), "p.line_no", "line")
+    first = stage(lines.groupBy("high", "low").agg(F.min(F.struct("doc_id", "line_no", "n", "s", "t", "prefix")).alias("f")), "distinct-lines")
+    rarest = first.select(F.struct("f.doc_id", "f.line_no").alias("p"), "f.n", "f.s", "f.t", F.posexplode("f.prefix").alias("i", "word"))
+
+    # Each line next to the earliest one with the same word. Words that only one set has among its rarest can't lead to a pair.
+    in_order = Window.partitionBy("word").orderBy("p")
+    line = F.struct("p", "n", "i", "s", "t")
+    ranked = rarest.select("word", line.alias("a"), F.first(line).over(in_order).alias("g"), F.lead("n").over(in_order).isNull().alias("last"))
+    shared = stage(ranked.where("a.p <> g.p or not last").drop("last"), "shared-words")
+    later = shared.where("a.p <> g.p")
+    settled = stage(_verified(later.where(_fit("a", "g")).select("a.p", F.col("g.p").alias("q")), lines), "settled-lines")
+
+    # Then those left open against all others with the same word, where any passes the filters.
+    others = later.select("word", F.col("a").alias("b"))
+    fits = (F.col("x.word") == F.col("y.word")) & (F.col("y.b.p") < F.col("x.a.p")) & _fit("x.a", "y.b")
+    queries = later.select("word", "a", "a.p").join(settled, "p", "left_anti")
+    queries = stage(queries.alias("x").join(others.alias("y"), fits, "left_semi").select("word", "a"), "open-lines")
+    members = stage(others.alias("y").join(queries.alias("x"), fits, "left_semi").select("b.p", F.col("word").alias("g")), "earlier-lines")
+    queries = queries.select("a.p", F.col("word").alias("g"))
+    texts = _texts(members.select("p").union(queries.select("p")), lines).select("p", F.coalesce("p.doc_id", F.lit(NO_ID)).alias("doc_id"), "p.line_no", "line")
     found = compare_in_blocks(queries, members, texts, _with_earlier, "doc_id long, line_no int")
     similar = settled.union(found.select(F.struct(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "line_no").alias("p")).distinct())
 

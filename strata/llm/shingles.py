@@ -9,7 +9,7 @@ shingle can occur, so ascending numbers are an order of rarity all records share
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -99,12 +99,17 @@ def shingle_sets(records: list[list[bytes]], numbers: WordNumbers) -> tuple[np.n
     return codes[new], np.bincount(owner[new], minlength=len(records))
 
 
-def word_sets(records: list[list[bytes]], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of all records behind each other as signed 64-bit numbers, each record's set size, and how often each word occurs in it."""
+def word_sets(
+    records: list[list[bytes]], numbers: WordNumbers, rarity: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of all records behind each other as signed 64-bit numbers, each record's set size, and how often each word occurs in it.
+
+    Words ascend by what ``rarity`` returns for them, where given, and then by number.
+    """
     lengths = np.fromiter(map(len, records), np.int64, len(records))
     words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(records)), np.uint64, int(lengths.sum())).astype(np.int64)
     owner = np.repeat(np.arange(len(records)), lengths)
-    order = np.lexsort((words, owner))
+    order = np.lexsort((words, rarity(words), owner) if rarity else (words, owner))
     words, owner = words[order], owner[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
@@ -151,16 +156,17 @@ def least_shared(n: Column) -> Column:
 
 
 class Overlaps:
-    """How many shingles other texts share with each of some ``texts``; ``sizes`` are the set sizes of these."""
+    """How many shingles, or what else ``sets`` makes of them, other texts share with each of some ``texts``; ``sizes`` are the set sizes of these."""
 
-    def __init__(self, texts: Iterable[str]):
-        codes, self.sizes = shingle_sets([split_words(t) for t in texts], WordNumbers({}))
+    def __init__(self, texts: Iterable[str], sets: Callable = shingle_sets):
+        self.sets = sets
+        codes, self.sizes = sets([split_words(t) for t in texts], WordNumbers({}))[:2]
         order = np.argsort(codes)
         self.codes, self.owner = codes[order], np.repeat(np.arange(len(self.sizes)), self.sizes)[order]
 
     def of(self, texts: Iterable[str]) -> Iterator[tuple[int, np.ndarray]]:
         """For each text its set size and the overlaps."""
-        asked, sizes = shingle_sets([split_words(t) for t in texts], WordNumbers({}))
+        asked, sizes = self.sets([split_words(t) for t in texts], WordNumbers({}))[:2]
         begin, end = np.searchsorted(self.codes, asked), np.searchsorted(self.codes, asked, "right")
         stops = np.cumsum(sizes)
         for start, stop in zip(stops - sizes, stops):

@@ -171,7 +171,7 @@ def test_lines_equal_brute_force(spark, tables_dir, rows):
     for doc_id, text, *_ in sorted(rows):
         expected[doc_id] = []
         for i, line in enumerate((text or "").split("\n")):
-            if found := _shingles(line):
+            if found := frozenset(_words(line)):
                 if any(_alike(found, other) for other in seen):
                     expected[doc_id].append(i)
                 seen.append(found)
@@ -181,6 +181,24 @@ def test_lines_equal_brute_force(spark, tables_dir, rows):
         assert r["text"] == (text if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
 
 
+def test_similar_lines_are_removed(spark):
+    eight, thirty = _text(20, 8), _text(21, 30)
+    texts = [eight[: eight.rindex(" ")], eight, thirty, _edited(thirty, 15), _edited(thirty, 2)]
+    draw = random.Random(4)
+    for size in range(12, 30):  # versions of one line, each some words away from the others
+        words = _text(size + 100, size).split(" ")
+        texts += [" ".join(draw.choice(["u", "v", w]) if draw.random() < 0.12 else w for w in words) for _ in range(8)]
+    seen, expected = [], set()
+    for i, text in enumerate(texts):
+        found = frozenset(_words(text))
+        if any(_alike(found, other) for other in seen):
+            expected.add(i)
+        seen.append(found)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r["doc_id"] for r in lines.removed_lines(docs).collect()} == expected
+    assert {1, 3, 4} <= expected
+
+
 def test_scores(spark, tables_dir, rows):
     got = {r["doc_id"]: r for r in scoring.document_scores(spark, tables_dir).collect()}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i, *_ in rows}
