@@ -88,8 +88,8 @@ def _lines(docs: DataFrame) -> DataFrame:
                         records.append(words)
             codes, sizes, _ = word_sets(records, numbers, lambda words: counts.value[_counter(words)])
             high, low = set_keys(codes, sizes)
-            # Similar sets differ from each other in a fifth of their words at most.
-            prefix = first_of_each(codes, sizes, np.where(sizes >= 5, sizes // 5 + 1, 0))
+            # Similar sets differ from each other in a fifth of their words at most; sets of less than four are similar only if they are equal.
+            prefix = first_of_each(codes, sizes, np.where(sizes >= 4, sizes // 5 + 1, 0))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([p[0] for p in places], pa.int64()), pa.array([p[1] for p in places], pa.int32()),

@@ -181,11 +181,11 @@ def test_lines_equal_brute_force(spark, tables_dir, rows):
         assert r["text"] == (text if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
 
 
-def test_similar_lines_are_removed(spark):
+def test_similar_lines_of_all_sizes_are_removed(spark):
     eight, thirty = _text(20, 8), _text(21, 30)
-    texts = [eight[: eight.rindex(" ")], eight, thirty, _edited(thirty, 15), _edited(thirty, 2)]
+    texts = [eight[: eight.rindex(" ")], eight, "a b c d", "a b c d e", "x a b c d", "a b c", thirty, _edited(thirty, 15), _edited(thirty, 2)]
     draw = random.Random(4)
-    for size in range(12, 30):  # versions of one line, each some words away from the others
+    for size in range(3, 30):  # versions of one line, each some words away from the others
         words = _text(size + 100, size).split(" ")
         texts += [" ".join(draw.choice(["u", "v", w]) if draw.random() < 0.12 else w for w in words) for _ in range(8)]
     seen, expected = [], set()
@@ -196,7 +196,7 @@ def test_similar_lines_are_removed(spark):
         seen.append(found)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     assert {r["doc_id"] for r in lines.removed_lines(docs).collect()} == expected
-    assert {1, 3, 4} <= expected
+    assert {1, 3, 4, 7, 8} <= expected
 
 
 def test_scores(spark, tables_dir, rows):
