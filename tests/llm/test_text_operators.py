@@ -166,6 +166,14 @@ def test_near_duplicates_equal_brute_force(spark, tables_dir, rows):
     assert component[2] == 0 and component[8] == 7
 
 
+def test_one_of_repeated_rows_stays(spark):
+    long = _text(1, 120)
+    texts = [(5, long), (3, _edited(long, 60)), (7, _text(2, 40)), (7, _text(3, 40)), (8, ""), (9, None), (None, _text(4, 40)), (None, long)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = Counter(tuple(r) for r in near_duplicates.keep_one_of_each(docs.union(docs)).collect())
+    assert got == Counter([texts[1], *texts[2:7]])
+
+
 def test_lines_equal_brute_force(spark, tables_dir, rows):
     seen, expected = [], {}
     for doc_id, text, *_ in sorted(rows):
