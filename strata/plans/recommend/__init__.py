@@ -73,9 +73,7 @@ def recommend(
     user's ratings. ``weight='s'`` sums every rating row instead of taking
     the largest preference per item.
 
-    The rated rows are read once and kept as they are, not gathered by user. The
-    item pairs are joined on (user, bucket), which splits a user with a very
-    long history over many tasks (see ``recommend.item_pairs``).
+    The rated rows are read once and kept as they are, not gathered by user.
     """
     root = work_dir(spark, "recommend", out_dir=out_dir)
     inputs = input_paths(tables_dir, "ratings")
