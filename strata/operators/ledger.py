@@ -91,8 +91,8 @@ def parse_ledger_lines(files: DataFrame, path: str = "path", line: str = "line")
     )
 
 
-def counted_trades(parsed: DataFrame) -> DataFrame:
-    """One row per (ledger, trade id): the copy with the smallest (path, line_no).
+def counted_trades(parsed: DataFrame, *more: str) -> DataFrame:
+    """One row per (ledger, trade id): the copy with the smallest (path, line_no), and its columns ``more``.
 
     ``min`` over a struct compares field by field, so it keeps the whole
     first-filed copy; it is an ordinary aggregate, computed partially in
@@ -105,18 +105,18 @@ def counted_trades(parsed: DataFrame) -> DataFrame:
         parsed.where(F.col("valid") & F.col("ledger").isin(*TRADE_LEDGERS))
         .groupBy("ledger", "id")
         .agg(first)
-        .select("ledger", "id", "first.quantity", "first.unit_price", "first.day", "first.amount")
+        .select("ledger", "id", "first.quantity", "first.unit_price", "first.day", "first.amount", *[f"first.{c}" for c in more])
     )
 
 
-def counted_expenses(parsed: DataFrame) -> DataFrame:
+def counted_expenses(parsed: DataFrame, *more: str) -> DataFrame:
     """Every valid expense line, identical lines included."""
-    return parsed.where(F.col("valid") & (F.col("ledger") == EXPENSE_LEDGER)).select(*ENTRY_COLUMNS)
+    return parsed.where(F.col("valid") & (F.col("ledger") == EXPENSE_LEDGER)).select(*ENTRY_COLUMNS, *more)
 
 
-def counted_entries(parsed: DataFrame) -> DataFrame:
-    """Counted trades and expense lines: ``ledger, id, quantity, unit_price, day, amount``."""
-    return counted_trades(parsed).unionByName(counted_expenses(parsed))
+def counted_entries(parsed: DataFrame, *more: str) -> DataFrame:
+    """Counted trades and expense lines: ``ledger, id, quantity, unit_price, day, amount`` and the line's columns ``more``."""
+    return counted_trades(parsed, *more).unionByName(counted_expenses(parsed, *more))
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
@@ -211,3 +211,27 @@ def profit_for_month(entries: DataFrame, month: str) -> DataFrame:
         "other",
         (F.col("sell") - F.col("purchase") - F.col("other")).alias("profit"),
     )
+
+
+def filing_month(path: Column) -> Column:
+    """The month ('yyyy-MM') a line was filed under: the third and fourth parts of its path."""
+    parts = F.split(path, "/")
+    return F.concat_ws("-", F.get(parts, 2), F.get(parts, 3))
+
+
+def late_entry_adjustments(entries: DataFrame) -> DataFrame:
+    """``month, profit_at_close, profit, adjustment, late_entries`` from counted entries with their ``path``.
+
+    An entry filed under a later month than its own came after its month was closed. The profit at closing
+    time leaves such entries out; the adjustment is what they changed.
+    """
+    month = month_of(F.col("day"))
+    signed = F.when(F.col("ledger") == "sell", F.col("amount")).otherwise(-F.col("amount"))
+    late = filing_month(F.col("path")) > month
+    sums = entries.groupBy(month.alias("month")).agg(
+        F.coalesce(F.sum(F.when(~late, signed)), F.lit(0)).cast("bigint").alias("profit_at_close"),
+        F.sum(signed).cast("bigint").alias("profit"),
+        F.count_if(late).alias("late_entries"),
+    )
+    adjustment = (F.col("profit") - F.col("profit_at_close")).alias("adjustment")
+    return sums.select("month", "profit_at_close", "profit", adjustment, "late_entries")

@@ -227,28 +227,6 @@ def heavy_pages(
     return counts.where(F.col("pv_estimate") >= F.lit(share) * total)
 
 
-def request_table(parsed: DataFrame) -> DataFrame:
-    """Typed request rows of valid records, with ``ts`` parsed from the written time."""
-    return valid_requests(parsed).select(
-        "log_file",
-        "line_no",
-        "remote_addr",
-        "remote_user",
-        "time_local",
-        log_timestamp(F.col("time_local")).alias("ts"),
-        "request",
-        "status",
-        "body_bytes_sent",
-        "http_referer",
-        "http_user_agent",
-    )
-
-
-def quarantine_rows(parsed: DataFrame, line: str = "line") -> DataFrame:
-    """Invalid records with their key and raw line."""
-    return parsed.where(~F.col("valid")).select("log_file", "line_no", line)
-
-
 def kpi_rows(kpi: str, report: DataFrame, key_col: str, value_col: str) -> DataFrame:
     """One report in the common ``(kpi, key, value)`` shape."""
     return report.select(

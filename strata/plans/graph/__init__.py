@@ -22,6 +22,8 @@ an incomplete version that is never read, and nothing is deleted.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,9 +106,12 @@ def run_ranks(
 def _pagerank(spark, tables_dir, name, out_dir, start, scale=None, iterations=ITERATIONS):
     root = work_dir(spark, name, out_dir=out_dir)
     inputs = input_paths(tables_dir, *INPUTS)
-    # Step tables are kept per input version: a rerun over the same files
-    # resumes, a run over changed files starts afresh in its own folder.
-    steps_root = f"{root}/runs/v{STEP_LAYOUT}-{input_fingerprint(spark, inputs)}"
+    # Step tables are kept per input version: a stopped run over the same files is
+    # resumed; after a finished one, or over changed files, a run starts afresh.
+    runs = f"{root}/runs/v{STEP_LAYOUT}-{input_fingerprint(spark, inputs)}"
+    steps_root = next(
+        run for n in count(1) if not latest_version(spark, f"{(run := f'{runs}/run={n}')}/ranks/step={iterations}")
+    )
     final = run_ranks(
         spark, _follows(spark, tables_dir), start, steps_root, iterations=iterations, scale=scale, inputs=inputs
     )
@@ -158,8 +163,7 @@ def normalize_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``id<TAB>rank`` lines of the final ranks (six decimals) and return them.
 
-    The ranks come from the rank job's own folder, so finished steps for the
-    same input are reused rather than computed again.
+    The ranks come from a run of the rank job in its own folder.
     """
     root = work_dir(spark, "rank_text_export", out_dir=out_dir)
     ranks = pagerank(spark, tables_dir, out_dir=out_dir)

@@ -149,6 +149,11 @@ def profit_complete_months(
     return ops.profit_from_totals(totals, complete_only=True)
 
 
+def late_entry_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far entries filed in a later month changed the profit of months already closed."""
+    return ops.late_entry_adjustments(ops.counted_entries(parsed_lines(spark, tables_dir), "path"))
+
+
 # Queries with a DuckDB statement of their result.
 EXPECTED_SQL_QUERIES = (
     "parse_ledger_lines",
@@ -161,6 +166,7 @@ EXPECTED_SQL_QUERIES = (
     "monthly_profit",
     "profit_for_month",
     "profit_complete_months",
+    "late_entry_adjustments",
 )
 
 

@@ -6,6 +6,8 @@ product is A × B, where B's row index is the inner index.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from strata.config import work_dir
 from strata.operators import matrix as ops
 from strata.plans.common import input_paths, load_sql, persist_table
 from strata.sources.tables import read_table
-from strata.sources.text import read_dense_matrix_text
+from strata.sources.text import read_dense_matrix_text, read_tagged_integers
 
 
 def _dense(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,6 +50,16 @@ def dense_matrix_from_text(spark: SparkSession, path: str) -> DataFrame:
     return read_dense_matrix_text(spark, path)
 
 
+def load_matrix_files(spark: SparkSession, folders: str | Sequence[str], out_dir: str | None = None) -> DataFrame:
+    """Load text files with lines ``i,j,v`` into one table of matrix entries, and return it.
+
+    Every folder holds one matrix and gives it its name. A line that is short or not numeric fails the load.
+    """
+    folders = [folders] if isinstance(folders, str) else list(folders)
+    entries = read_tagged_integers(spark, folders, "matrix", ["i", "j", "v"])
+    return persist_table(spark, entries, work_dir(spark, "load_matrix_files", out_dir=out_dir), inputs=folders)
+
+
 # Queries with a DuckDB statement of their result.
 EXPECTED_SQL_QUERIES = ("dense_matmul", "sparse_matmul", "sparse_matmul_all_cells")
 

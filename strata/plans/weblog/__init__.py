@@ -7,6 +7,7 @@ columns it needs and counts each record once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.config import work_dir
 from strata.operators import weblog as ops
 from strata.plans.common import input_paths, load_sql, persist_table
+from strata.sources.sinks import write_table
 from strata.sources.tables import read_table
 from strata.sources.versions import current_path
 
@@ -249,6 +251,55 @@ def access_log_ingest(
     return read_request_table(spark, path)
 
 
+# Names the delivery that added a record; null for those of the first load.
+DELIVERY = "delivery"
+
+
+def _ingest_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current ingest table, whose files may lack the delivery column."""
+    table = current_path(spark, path)
+    schema = spark.read.parquet(table).drop(DELIVERY).schema.add(DELIVERY, "string")
+    return spark.read.schema(schema).parquet(table)
+
+
+def ingest_delivery(spark: SparkSession, delivery: DataFrame, path: str, name: str) -> DataFrame:
+    """Add the records of ``delivery`` that the ingest table at ``path`` lacks; return its request table.
+
+    ``delivery`` has raw lines (``log_file, line_no, line``), and ``is_new`` tells which requests came with
+    the delivery ``name``. Rows already there aren't touched. Running it again, also after a run that stopped
+    half-way, adds what is still missing. Of the table's keys, only those of files in the delivery are compared.
+    Don't run two deliveries at once.
+    """
+    arrived = ops.distinct_records(delivery.select("log_file", "line_no", "line"))
+    files = delivery.select("log_file").distinct()
+    known = _ingest_table(spark, path).select(*ops.RECORD_KEY).join(files, "log_file", "left_semi")
+    added = ingest_records(arrived.join(known, list(ops.RECORD_KEY), "left_anti")).withColumn(DELIVERY, F.lit(name))
+    write_table(added, current_path(spark, path), mode="append", partition_by=[INGEST_OUTCOME])
+    requests = _ingest_table(spark, path).where(F.col(INGEST_OUTCOME) == "request")
+    return requests.select(*REQUEST_COLUMNS, F.col(DELIVERY).eqNullSafe(F.lit(name)).alias("is_new"))
+
+
+# Day whose delivery is added by default, and how many days before it the delivery begins.
+DELIVERY_DAY = dt.date(2024, 4, 30)
+DELIVERY_OVERLAP_DAYS = 1
+
+
+def log_ingest_incremental(
+    spark: SparkSession, tables_dir: str, day: dt.date = DELIVERY_DAY, out_dir: str | None = None
+) -> DataFrame:
+    """Load what was received before ``day`` (UTC), then add the delivery of that day and later.
+
+    The delivery begins a day early, so part of it was loaded before. Returns the whole request table.
+    """
+    path = work_dir(spark, "log_ingest_incremental", out_dir=out_dir)
+    log, inputs = read_table(spark, tables_dir, "access_log"), input_paths(tables_dir, "access_log")
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    earlier = log.where(F.col("received_at") < F.lit(start)).select("log_file", "line_no", "line")
+    persist_table(spark, ingest_records(ops.distinct_records(earlier)), path, inputs, partition_by=[INGEST_OUTCOME])
+    delivery = log.where(F.col("received_at") >= F.lit(start - dt.timedelta(days=DELIVERY_OVERLAP_DAYS)))
+    return ingest_delivery(spark, delivery, path, day.isoformat())
+
+
 def log_kpi_report(
     spark: SparkSession,
     tables_dir: str,
@@ -300,6 +351,7 @@ EXPECTED_SQL_QUERIES = (
     "user_agent_key",
     "invalid_line_report",
     "access_log_ingest",
+    "log_ingest_incremental",
     "log_kpi_report",
 )
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.functions.numbers import strict_int
+
 # Field separators of delimited inputs: a tab or a comma.
 DELIMITER_PATTERN = "[\t,]"
 
@@ -77,6 +79,23 @@ def read_tagged(
     return lines.select(source.alias("source"), F.col("value").alias("line"))
 
 
+def read_tagged_integers(spark: SparkSession, folders: str | Sequence[str], tag: str, columns: Sequence[str]) -> DataFrame:
+    """Read delimited integers of several folders into ``tag`` (the folder's name) and 64-bit ``columns``.
+
+    A folder may hold several files. Further fields of a line are ignored. A line with
+    fewer fields, a blank one too, or with a field that isn't an integer fails the job.
+    """
+    fields = split_delimited()
+
+    def strict(place: int, name: str) -> F.Column:
+        number = strict_int(F.get(fields, place))
+        refusal = F.concat(F.lit(f"no integer for {name} in the line: "), F.left("line", F.lit(200)))
+        return F.coalesce(number, F.raise_error(refusal).cast("bigint")).alias(name)
+
+    lines = read_tagged(spark, folders, by="folder").withColumnRenamed("source", tag)
+    return lines.select(tag, *[strict(i, name) for i, name in enumerate(columns)])
+
+
 def read_dense_matrix_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a dense integer matrix whose 1-based line number is the row index.
 

@@ -1,11 +1,12 @@
 """Versioned output folders.
 
 A job never deletes earlier output. Each write goes to a fresh folder
-``<path>/version=<utc time>-<random id>``; the newest version whose write
+``<path>/.version=<utc time>-<random id>``; the newest version whose write
 completed (it holds Spark's ``_SUCCESS`` marker) is the current content of
 ``<path>``. A rerun therefore replaces a job's output for every reader
 without removing anything, and an interrupted write never hides the last
-good version. Old versions are left for the operator's retention policy.
+good version. Spark skips names with a leading dot, so reading ``<path>`` itself finds no
+table instead of all versions at once. Old versions are left for the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "version="
+VERSION_PREFIX = ".version="
 
 
 def new_version_path(path: str) -> str:

@@ -1,4 +1,6 @@
-"""Incremental versions of the traffic, word-count and ledger jobs.
+"""Incremental versions of the traffic and word-count jobs, and what all streams share.
+
+:mod:`strata.streaming.kpi` has all traffic reports in one stream, :mod:`strata.streaming.ledgers` the monthly profit.
 
 Each job is a Structured Streaming query over a folder that receives new
 Parquet files as data arrives. Progress and operator state (the record keys
@@ -19,6 +21,7 @@ every key; on a cluster, use the RocksDB state store
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 from collections.abc import Callable, Sequence
 
@@ -34,7 +37,6 @@ from pyspark.sql.types import (
 )
 
 from strata.functions.weblog import hour_key, log_timestamp
-from strata.operators import ledger as ledger_ops
 from strata.operators import weblog as log_ops
 from strata.operators import words as word_ops
 from strata.sources.sinks import write_version
@@ -96,8 +98,9 @@ def _start(
     partition_by: Sequence[str] = (),
     available_now: bool = True,
     processing_time: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    writer = stream.writeStream.queryName(name).option(
+    writer = stream.writeStream.queryName(name).outputMode(output_mode).option(
         "checkpointLocation", posixpath.join(out_dir, "_checkpoint")
     ).foreachBatch(_batch_writer(posixpath.join(out_dir, "batches"), compute, partition_by))
     if processing_time:
@@ -107,8 +110,8 @@ def _start(
     return writer.start()
 
 
-def batch_versions(spark: SparkSession, batches_dir: str, before: int | None = None) -> list[str]:
-    """The newest completed version of every written micro-batch (optionally only those before ``before``).
+def batch_versions(spark: SparkSession, batches_dir: str) -> list[str]:
+    """The newest completed version of every written micro-batch.
 
     A micro-batch replayed after a failure writes a second, identical
     version; taking one version per batch keeps every row counted once.
@@ -123,27 +126,19 @@ def batch_versions(spark: SparkSession, batches_dir: str, before: int | None = N
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(f"{BATCH}=")):
             continue
-        if before is not None and int(name.split("=", 1)[1]) >= before:
-            continue
         version = latest_version(spark, status.getPath().toString())
         if version:
             chosen.append(version)
     return sorted(chosen)
 
 
-def read_batches(spark: SparkSession, batches_dir: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the chosen batch versions, with ``batch`` and ``version`` columns; None if there are none."""
-    paths = batch_versions(spark, batches_dir, before)
-    if not paths:
-        return None
-    return spark.read.option("basePath", batches_dir).parquet(*paths)
-
-
 def _batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    batches = read_batches(spark, posixpath.join(out_dir, "batches"))
-    if batches is None:
+    """Rows of all micro-batches so far."""
+    batches_dir = posixpath.join(out_dir, "batches")
+    paths = batch_versions(spark, batches_dir)
+    if not paths:
         raise ValueError(f"no completed micro-batch below {out_dir}")
-    return batches
+    return spark.read.option("basePath", batches_dir).parquet(*paths)
 
 
 # ---------------------------------------------------------------------------
@@ -197,7 +192,7 @@ CLOSE_AFTER_HOURS = 3
 
 
 def on_time(parsed: DataFrame, close_after_hours: int = CLOSE_AFTER_HOURS) -> DataFrame:
-    """Valid, timed records received no later than their hour's end plus the delay.
+    """Valid, timed records received no later than their hour's end plus the delay, with that ``deadline``.
 
     The written hour is read as UTC. Works on batch and streaming frames.
     """
@@ -209,7 +204,7 @@ def on_time(parsed: DataFrame, close_after_hours: int = CLOSE_AFTER_HOURS) -> Da
     return (
         log_ops.valid_requests(parsed)
         .where(ts.isNotNull() & (F.col("received_at") <= deadline))
-        .withColumn("hour", hour_key(ts))
+        .select("*", hour_key(ts).alias("hour"), deadline.alias("deadline"))
     )
 
 
@@ -228,23 +223,28 @@ def start_hourly_views_watermarked(
 ) -> StreamingQuery:
     """Count on-time valid records per hour; later copies are ignored.
 
-    Only on-time copies reach the de-duplication, and all on-time copies of
-    a record arrive within a day of each other, so its key state is dropped
-    one day after the first copy (watermark on arrival time).
+    A record written with a future time stays on time for as long, so its copies may come
+    any time later; the state keeps all keys of on-time records.
     """
     stream = read_arrivals(spark, source_dir, ACCESS_LOG_SCHEMA, trigger.pop("max_files_per_trigger", None))
     rows = on_time(log_ops.parse_access_log(stream), close_after_hours)
-    rows = (
-        rows.select("log_file", "line_no", "hour", "received_at")
-        .withWatermark("received_at", "1 day")
-        .dropDuplicatesWithinWatermark(list(log_ops.RECORD_KEY))
-    )
+    rows = rows.select("log_file", "line_no", "hour", "deadline", "received_at").dropDuplicates(list(log_ops.RECORD_KEY))
+    counts = F.count(F.lit(1)).alias("pv"), F.max("received_at").alias("received_at")
     return _start(
-        rows, out_dir, "hourly_views_watermarked",
-        lambda b, _: b.groupBy("hour").agg(F.count(F.lit(1)).alias("pv")), **trigger,
+        rows, out_dir, "hourly_views_watermarked", lambda b, _: b.groupBy("hour", "deadline").agg(*counts), **trigger
     )
 
 
+def read_closed_hourly_views(spark: SparkSession, out_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """``hour, pv`` of the hours whose deadline has passed, so that they can't change any more.
+
+    ``now`` is the time up to which all records have arrived, by default that of the newest one counted.
+    """
+    hours = _batches(spark, out_dir)
+    time = hours.agg(F.max("received_at")).scalar() if now is None else F.lit(now)
+    return hours.where(F.col("deadline") < time).groupBy("hour").agg(F.sum("pv").alias("pv"))
+
+
 def start_page_views(
     spark: SparkSession, source_dir: str, out_dir: str, pages: Sequence[str], **trigger
 ) -> StreamingQuery:
@@ -291,55 +291,3 @@ def start_word_count(spark: SparkSession, source_dir: str, out_dir: str, **trigg
 
 def read_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
     return _batches(spark, out_dir).groupBy("word").agg(F.sum("n").alias("n"))
-
-
-# ---------------------------------------------------------------------------
-# Ledgers
-# ---------------------------------------------------------------------------
-
-
-def start_monthly_profit(spark: SparkSession, source_dir: str, out_dir: str, **trigger) -> StreamingQuery:
-    """Book arriving ledger lines; repeated trade ids count once, bad lines are quarantined.
-
-    Lines arrive in (path, line_no) order, so the first copy of a trade id
-    seen is the one to keep: within a micro-batch the smallest copy is
-    taken, and ids booked by earlier micro-batches are removed with an
-    anti-join against the booked trades.
-    """
-    stream = read_arrivals(spark, source_dir, LEDGER_FILES_SCHEMA, trigger.pop("max_files_per_trigger", None))
-    batches_dir = posixpath.join(out_dir, "batches")
-
-    def book(batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = ledger_ops.parse_ledger_lines(batch)
-        trades = ledger_ops.counted_trades(parsed)
-        booked = read_batches(batch.sparkSession, batches_dir, before=batch_id)
-        if booked is not None:
-            earlier = booked.where(F.col("kind") == "trade").select("ledger", "id")
-            trades = trades.join(earlier, ["ledger", "id"], "left_anti")
-        entries = trades.withColumn("kind", F.lit("trade")).unionByName(
-            ledger_ops.counted_expenses(parsed).withColumn("kind", F.lit("expense"))
-        )
-        bad = ledger_ops.invalid_lines(parsed)
-        typed = entries.select(
-            *ledger_ops.ENTRY_COLUMNS, "kind",
-            F.lit(None).cast("string").alias("path"), F.lit(None).cast("bigint").alias("line_no"),
-            F.lit(None).cast("string").alias("line"),
-        )
-        quarantined = bad.select(
-            F.lit(None).cast("string").alias("ledger"), F.lit(None).cast("bigint").alias("id"),
-            F.lit(None).cast("bigint").alias("quantity"), F.lit(None).cast("bigint").alias("unit_price"),
-            F.lit(None).cast("date").alias("day"), F.lit(None).cast("bigint").alias("amount"),
-            F.lit("quarantine").alias("kind"), "path", "line_no", "line",
-        )
-        return typed.unionByName(quarantined)
-
-    return _start(stream, out_dir, "monthly_profit", book, partition_by=["kind"], **trigger)
-
-
-def read_monthly_profit(spark: SparkSession, out_dir: str) -> DataFrame:
-    entries = _batches(spark, out_dir).where(F.col("kind") != "quarantine").select(*ledger_ops.ENTRY_COLUMNS)
-    return ledger_ops.monthly_profit(entries)
-
-
-def read_ledger_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _batches(spark, out_dir).where(F.col("kind") == "quarantine").select("path", "line_no", "line")

@@ -18,6 +18,7 @@ JOBS = {
     "monthly_profit": ledger.monthly_profit,
     "profit_for_month": ledger.profit_for_month,
     "profit_complete_months": ledger.profit_complete_months,
+    "late_entry_adjustments": ledger.late_entry_adjustments,
 }
 
 

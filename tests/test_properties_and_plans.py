@@ -211,6 +211,6 @@ def test_reruns_add_versions_and_never_delete(spark, out_dir):
     assert len(versions) == 2
     assert [r["x"] for r in read_current(spark, path).collect()] == [2]
     # A version folder without a completed write is never read.
-    os.makedirs(os.path.join(path, "version=99999999999999999999-unfinished"))
+    os.makedirs(os.path.join(path, ".version=99999999999999999999-unfinished"))
     assert [r["x"] for r in read_current(spark, path).collect()] == [2]
     assert [r["x"] for r in spark.read.parquet(versions[0]).collect()] == [1]

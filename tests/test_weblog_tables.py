@@ -23,6 +23,7 @@ JOBS = {
     "user_agent_key": weblog.user_agent_key,
     "invalid_line_report": weblog.invalid_line_report,
     "access_log_ingest": weblog.access_log_ingest,
+    "log_ingest_incremental": weblog.log_ingest_incremental,
     "log_kpi_report": weblog.log_kpi_report,
 }
 
