@@ -35,8 +35,8 @@ from strata.llm.words import in_slices, split_words
 from strata.sources import read_table
 
 
-# Up to this many line numbers, some 20 MB, are sent to all tasks to pick out the lines to compare; more are joined by a shuffle.
-SENT_LINES = 300_000
+# A line's place is its number in the text, plus this for every earlier row with the same doc_id.
+NEXT_COPY_BITS = 32
 # Stands for a missing doc_id where lines are put in order; it comes before all others.
 NO_ID = -(2**63)
 # Words are counted in this many places by their hash, so that the counts fit into every task. Words in one place count together.
@@ -80,8 +80,8 @@ def _lines(docs: DataFrame) -> DataFrame:
         numbers = WordNumbers({})
         for batch in in_slices(batches):
             places, texts, records = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for line_no, line in enumerate((text or "").split("\n")):
+            for doc_id, text, copy in zip(*(c.to_pylist() for c in batch.columns)):
+                for line_no, line in enumerate((text or "").split("\n"), copy << NEXT_COPY_BITS):
                     if words := split_words(line):
                         places.append((doc_id, line_no))
                         texts.append(line)
@@ -90,17 +90,20 @@ def _lines(docs: DataFrame) -> DataFrame:
             high, low = set_keys(codes, sizes)
             # Similar sets differ from each other in a fifth of their words at most; sets of less than four are similar only if they are equal.
             prefix = first_of_each(codes, sizes, np.where(sizes >= 4, sizes // 5 + 1, 0))
+            # A word that all texts have once can't be shared; its place stays empty, as places count.
+            rarest = prefix.values.to_numpy()
+            prefix = pa.ListArray.from_arrays(prefix.offsets, pa.array(rarest, mask=counts.value[_counter(rarest)] == 1))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([p[0] for p in places], pa.int64()), pa.array([p[1] for p in places], pa.int32()),
+                    pa.array([p[0] for p in places], pa.int64()), pa.array([p[1] for p in places], pa.int64()),
                     pa.array(texts, pa.string()), pa.array(high), pa.array(low), pa.array(sizes, pa.int32()),
                     *map(pa.array, _signatures(codes, sizes)), prefix,
                 ],
                 names=["doc_id", "line_no", "line", "high", "low", "n", "s", "t", "prefix"],
             )
 
-    schema = "doc_id long, line_no int, line string, high long, low long, n int, s long, t long, prefix array<long>"
-    return stage(docs.select("doc_id", "text").mapInArrow(cut, schema), "lines")
+    schema = "doc_id long, line_no long, line string, high long, low long, n int, s long, t long, prefix array<long>"
+    return stage(docs.select("doc_id", "text", "copy").mapInArrow(cut, schema), "lines")
 
 
 @F.pandas_udf(BooleanType())
@@ -113,9 +116,8 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _texts(places: DataFrame, lines: DataFrame) -> DataFrame:
     """``p, line`` for each of the ``places``."""
-    wanted = places.distinct()
-    if wanted.count() <= SENT_LINES:
-        wanted = F.broadcast(wanted)
+    # Once written, the places have a known size, by which Spark chooses the join.
+    wanted = stage(places.distinct(), "compared-places")
     return stage(lines.select(F.struct("doc_id", "line_no").alias("p"), "line").join(wanted, "p"), "compared-lines")
 
 
@@ -151,15 +153,25 @@ def _fit(a: str, b: str) -> Column:
     return sizes & (overlap * (100 + SIMILARITY) >= SIMILARITY * (n + m)) & (bits * (100 + SIMILARITY) <= (100 - SIMILARITY) * (n + m))
 
 
+def with_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``copy``: how many other rows with the same ``doc_id``, or also without one, come before the row."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn("copy", F.lit(0).cast("long"))
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    copy = (F.row_number().over(Window.partitionBy("doc_id").orderBy("_row")) - 1).cast("long")
+    copies = stage(rows.select("doc_id", "_row").withColumn("copy", copy).where("copy > 0").select("_row", "copy"), "repeated-ids")
+    return rows.join(copies, "_row", "left").drop("_row").fillna(0, "copy")
+
+
 def removed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no`` (from 0) of every line of ``doc_id, text`` that an earlier line is similar to.
+    """``doc_id, copy, line_no`` (from 0) of every line of ``doc_id, text, copy`` that an earlier line is similar to.
 
-    Lines without words are never removed; null texts have none. ``doc_id`` is
-    expected to be unique; null ids come first.
+    Rows are told apart by ``doc_id`` and ``copy`` (see :func:`with_copies`), and come in this order, null ids
+    first. Lines without words are never removed; null texts have none.
     """
     lines = _lines(docs)
     first = stage(lines.groupBy("high", "low").agg(F.min(F.struct("doc_id", "line_no", "n", "s", "t", "prefix")).alias("f")), "distinct-lines")
-    rarest = first.select(F.struct("f.doc_id", "f.line_no").alias("p"), "f.n", "f.s", "f.t", F.posexplode("f.prefix").alias("i", "word"))
+    rarest = first.select(F.struct("f.doc_id", "f.line_no").alias("p"), "f.n", "f.s", "f.t", F.posexplode("f.prefix").alias("i", "word")).where("word is not null")
 
     # Each line next to the earliest one with the same word. Words that only one set has among its rarest can't lead to a pair.
     in_order = Window.partitionBy("word").orderBy("p")
@@ -177,13 +189,18 @@ def removed_lines(docs: DataFrame) -> DataFrame:
     members = stage(others.alias("y").join(queries.alias("x"), fits, "left_semi").select("b.p", F.col("word").alias("g")), "earlier-lines")
     queries = queries.select("a.p", F.col("word").alias("g"))
     texts = _texts(members.select("p").union(queries.select("p")), lines).select("p", F.coalesce("p.doc_id", F.lit(NO_ID)).alias("doc_id"), "p.line_no", "line")
-    found = compare_in_blocks(queries, members, texts, _with_earlier, "doc_id long, line_no int")
+    found = compare_in_blocks(queries, members, texts, _with_earlier, "doc_id long, line_no long")
     similar = settled.union(found.select(F.struct(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "line_no").alias("p")).distinct())
 
     kept = first.select(F.struct("f.doc_id", "f.line_no").alias("p")).join(similar, "p", "left_anti")
     kept = kept.select(F.col("p.doc_id").alias("d"), F.col("p.line_no").alias("l"))
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("line_no") == F.col("l"))
-    return lines.select("doc_id", "line_no").join(kept, same, "left_anti")
+    place = F.col("line_no")
+    return lines.select("doc_id", "line_no").join(kept, same, "left_anti").select(
+        "doc_id",
+        F.shiftright(place, NEXT_COPY_BITS).alias("copy"),
+        place.bitwiseAND(F.lit((1 << NEXT_COPY_BITS) - 1)).cast("int").alias("line_no"),
+    )
 
 
 @F.pandas_udf(StringType())
@@ -197,18 +214,23 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([cut(t, n) for t, n in zip(texts, removed)], dtype=object)
 
 
-def deduplicate_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the lines of :func:`removed_lines` cut from ``text``, and their numbers as ``removed_lines``.
+def deduplicate_lines(docs: DataFrame, numbers: str = "removed_lines") -> DataFrame:
+    """``docs`` with the lines of :func:`removed_lines` cut from ``text``, and their numbers as the column ``numbers``.
 
-    Documents without such lines keep their text as it is and get an empty array.
+    Documents without such lines keep their text as it is and get an empty array. Every row counts as a document
+    of its own, so of repeated rows the first keeps its lines, also where ``doc_id`` is null. A column
+    that is named like ``numbers`` is replaced.
     """
-    gone = removed_lines(docs).groupBy(F.col("doc_id").alias("_line_doc")).agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_line_doc")), "left").drop("_line_doc")
-    some = F.col("removed_lines").isNotNull()
-    cut = _without(F.when(some, F.col("text")), "removed_lines")
-    return joined.withColumn("text", F.when(some, cut).otherwise(F.col("text"))).withColumn(
-        "removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>"))
-    )
+    others = [c for c in docs.columns if c not in ("doc_id", "text", numbers)]
+    rows = with_copies(docs.select("doc_id", "text", F.struct(*others).alias("_others") if others else F.lit(None).alias("_others")))
+    lines = F.sort_array(F.collect_list("line_no")).alias("_gone")
+    gone = removed_lines(rows).groupBy(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy")).agg(lines)
+    joined = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("copy") == F.col("_copy")), "left")
+    some = F.col("_gone").isNotNull()
+    text = F.when(some, _without(F.when(some, F.col("text")), "_gone")).otherwise(F.col("text"))
+    columns = {"doc_id": F.col("doc_id"), "text": text} | {c: F.col("_others")[c] for c in others}
+    kept = [columns[c].alias(c) for c in docs.columns if c != numbers]
+    return joined.select(*kept, F.coalesce("_gone", F.array().cast("array<int>")).alias(numbers))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,8 +243,8 @@ def keep_new_lines(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where present, follows the text.
     """
-    out = deduplicate_lines(docs.drop("removed_lines"))
-    changed = F.size("removed_lines") > 0
+    out = deduplicate_lines(docs, "_removed")
+    changed = F.size("_removed") > 0
     out = out.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))

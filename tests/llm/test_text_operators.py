@@ -203,10 +203,22 @@ def test_similar_lines_of_all_sizes_are_removed(spark):
             expected.add(i)
         seen.append(found)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    assert {r["doc_id"] for r in lines.removed_lines(docs).collect()} == expected
+    assert {r["doc_id"] for r in lines.removed_lines(lines.with_copies(docs)).collect()} == expected
     assert {1, 3, 4, 7, 8} <= expected
 
 
+def test_repeated_rows_and_null_ids_lose_no_line(spark):
+    one, two, three = (_text(i, 12) for i in (31, 32, 33))
+    rows = [(None, one, 1), (None, f"{two}\n{three}", 2), (4, f"{three}\n{one}", 3), (5, one, 4), (5, "new words here", 5), (6, None, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed_lines int").coalesce(1)
+    got = {r["removed_lines"]: r["text"] for r in lines.keep_new_lines(docs).collect()}
+    assert got == {1: one, 2: f"{two}\n{three}", 5: "new words here", 6: None}
+    twice = lines.keep_new_lines(docs.union(docs)).where("text is not null").collect()
+    assert sorted(r["removed_lines"] for r in twice) == [1, 2, 5]
+    numbers = [r["removed_lines"] for r in lines.deduplicate_lines(docs).where("doc_id = 4").collect()]
+    assert numbers == [[0, 1]]
+
+
 def test_scores(spark, tables_dir, rows):
     got = {r["doc_id"]: r for r in scoring.document_scores(spark, tables_dir).collect()}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i, *_ in rows}
