@@ -229,8 +229,10 @@ def decide(totals: np.ndarray, fitted: LanguageModels) -> pd.DataFrame:
 def identify(fitted: LanguageModels, spark: SparkSession):
     """A column function that returns ``lang_pred, score, entropy, accepted`` for a text column.
 
-    A null text and one without letters get ``und`` with score 0 and aren't accepted.
+    A null text and one without letters get ``und`` with score 0 and aren't accepted; so do all texts if no language was learned.
     """
+    if not fitted.languages:
+        return lambda text: F.from_json(F.lit('{"lang_pred": "und", "score": 0.0, "accepted": false}'), _RESULT)
     shared, use = spark.sparkContext.broadcast(fitted), uuid.uuid4().hex
 
     @F.pandas_udf(_RESULT)
@@ -249,12 +251,12 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, order: int = ORDER)
     """Fit on rows of ``doc_id, text, lang``; rows without a language or text are left out.
 
     About ``sample_docs`` documents per language at most are used, chosen by a
-    hash of ``doc_id``. Raises if no row is left.
+    hash of ``doc_id``. Without such rows, or without letters in them, no language is learned.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModels([], [], [])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 1.1 * sample_docs / n))]), F.col("lang"))
     sample = labelled.withColumn("part", draw / share).where("part < 1")
@@ -277,7 +279,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, order: int = ORDER)
         words[lang][word] = n
     languages = sorted(lang for lang in words if words[lang])
     if not languages:
-        raise ValueError("the labelled texts hold no letters")
+        return LanguageModels([], [], [])
     fitted = LanguageModels(languages, [CharacterModel.fit(words[lang], order) for lang in languages], [math.inf] * len(languages))
     seen = texts.where("calibration").select("lang", identify(fitted, labelled.sparkSession)("text").alias("r"))
     worst = {r["lang"]: r["worst"] for r in seen.where("r.lang_pred = lang").groupBy("lang").agg(F.max("r.entropy").alias("worst")).collect()}
@@ -305,4 +307,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose language is rejected: no letters, or unlike every language."""
     column = identify(fit(learning_rows(docs)), docs.sparkSession)
-    return docs.withColumn("_language", column("text")).where("_language.accepted").select(docs.columns)
+    return docs.where(column("text")["accepted"])

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from strata.llm import language, lines, mixing, near_duplicates, packing, scoring, token_counts, token_files
 from strata.llm.tokens import PieceIds, PieceLengths
 
@@ -274,6 +275,18 @@ def test_language_accuracy_and_odd_texts(spark, docs):
     assert all(r["r"]["accepted"] == (r["lang"] is not None) for r in got)
 
 
+def test_no_language_is_known_without_labels(spark, docs, empty_dir):
+    assert language.document_languages(spark, empty_dir).collect() == []
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = unlabelled.select(language.identify(language.fit(unlabelled), spark)("text").alias("r")).select("r.*").distinct().collect()
+    assert [(r["lang_pred"], r["score"], r["accepted"]) for r in found] == [("und", 0.0, False)]
+    assert language.keep_identified(unlabelled).count() == 0
+
+
+def test_pipeline_over_an_empty_table(spark, empty_dir):
+    assert corpus_pipeline.run(spark, empty_dir).collect() == []
+
+
 def test_empty_tables(spark, empty_dir):
     for job in (
         token_counts.document_token_counts, token_files.document_token_files, packing.packed_documents, mixing.mixed_documents,
