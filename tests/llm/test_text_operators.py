@@ -231,26 +231,44 @@ def test_scores(spark, tables_dir, rows):
         assert r["n_known"] == sum(t in known for t in tokens) and r["score"] < 0
 
 
-def test_scores_use_every_word_pair_of_the_training_texts(spark, monkeypatch):
+def test_scores_equal_a_plain_walk_through_the_automaton(spark, monkeypatch):
     monkeypatch.setattr(scoring, "BLOCK_TOKENS", 2000)
+    monkeypatch.setattr(scoring, "RANGE_NGRAMS", 3000)
     rare = " ".join(f"w{i}" for i in range(2500))
-    texts = [(0, rare), (1, "w7 w8 w9 w7 w8"), (2, "w8 w7 new w9"), (3, None), (4, "w100 w101 w102")]
+    texts = [(0, rare), (1, "w7 w8 w9 w7 w8"), (2, "w8 w7 new w9 w7 w8"), (3, None), (4, "w100 w101 w102"), (5, "W7 w8 w9 w7 w8 w9")]
     learned = {0, 1, 3}
-    words, pairs, followers = Counter(), Counter(), defaultdict(set)
-    for a, b in (p for i, t in texts if i in learned for p in zip(["", *_words(t)], [*_words(t), ""])):
-        words[b] += 1
-        pairs[a, b] += 1
-        followers[a].add(b)
-
-    def chance(a, b):
-        root = (words[b] - 0.75 if words[b] else 0.75 * len(words)) / words.total()
-        return (max(pairs[a, b] - 0.75, 0) + 0.75 * len(followers[a]) * root) / words[a] if words[a] else root
-
+    seen = Counter()
+    for i, t in texts:
+        tokens = ["", *_words(t), ""]
+        if i in learned:
+            seen.update(tuple(tokens[a : b + 1]) for b in range(1, len(tokens)) for a in range(max(b - 2, 0), b + 1))
+    words = {g[0]: n for g, n in seen.items() if len(g) == 1}
+    total = sum(words.values())
+
+    def chance(history, word):
+        """Follows the word's arc, or failure arcs until there is one."""
+        if not history:
+            return (words[word] - 0.75 if word in words else 0.75 * len(words)) / total
+        prior, times = scoring.PRIORS[len(history) - 1], seen[history]
+        shorter = chance(history[1:], word)
+        failure = prior / (times + prior)
+        return seen[*history, word] / (times + prior) + failure * shorter
+
+    known = [*words, "never seen"]
+    for history in ((), ("w7",), ("w7", "w8"), ("", "w7"), ("w8", "w7")):
+        assert sum(chance(history, w) for w in known) == pytest.approx(1)
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
-    got = {r["doc_id"]: r["score"] for r in scoring.score(docs, F.col("doc_id").isin(learned)).collect()}
+    got = {r["doc_id"]: r for r in scoring.score(docs, F.col("doc_id").isin(learned)).collect()}
     for i, text in texts:
         tokens = ["", *_words(text), ""]
-        assert got[i] == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(tokens, tokens[1:])))
+        steps = [chance(tuple(tokens[max(b - 2, 0) : b]), tokens[b]) for b in range(1, len(tokens))]
+        assert got[i]["score"] == pytest.approx(sum(map(math.log10, steps)))
+        base = [(words.get(t, 0) + 1) / (total + len(words) + 1) for t in tokens[1:]]
+        assert got[i]["base_score"] == pytest.approx(sum(map(math.log10, base)))
+
+
+def test_scores_without_training_texts(spark, docs):
+    assert {r["score"] for r in scoring.score(docs.limit(5), F.lit(None).cast("boolean")).collect()} == {0.0}
 
 
 def test_repeated_rows_are_all_scored(docs, rows):
