@@ -43,6 +43,8 @@ DISCOUNT = 0.75
 # Weight of the shorter history against the counts after a history of one and of two words.
 PRIORS = (100.0, 10.0)
 BLOCK_TOKENS = 1_000_000
+# Of so many bits are the hashes of n-grams; among n of them, one is taken for another with a chance of n / 2^56.
+HASH_BITS = 56
 # N-grams of all blocks that one task adds up.
 RANGE_NGRAMS = 6_000_000
 
@@ -122,7 +124,7 @@ def _ngrams(block: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     triple = _join(np.roll(pair, 1), word)
     triple[_begins(block)] = 0
     for ngram in (word, pair, triple):
-        yield np.unique(ngram, return_inverse=True)
+        yield np.unique(ngram >> np.uint64(64 - HASH_BITS), return_inverse=True)
 
 
 def _begins(block: dict) -> np.ndarray:
@@ -132,7 +134,7 @@ def _begins(block: dict) -> np.ndarray:
 
 def _cut(ranges: int):
     """Cuts each block's n-grams, with their counts in its training texts, into ``ranges`` equal ranges of hashes."""
-    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    bounds = np.array([(i << HASH_BITS) // ranges for i in range(1, ranges)], np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 1):
