@@ -20,6 +20,11 @@ from tokenizers import Tokenizer
 _SPACE = "\t-\r \x85\xa0  -     　"
 _RUN = re.compile(f"[{_SPACE}][{_SPACE}]|\0")
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Marks that end a word and are cut from it together; an apostrophe may belong to the word.
+_MARKS = ".,;:!?*#$%&"
+# Byte-level BPE writes each byte as a character: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _LONGEST_KEPT = 40
 _KEPT_PIECES = 800_000
 
@@ -38,8 +43,8 @@ class PieceIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.lower = self.tokenizer.normalizer is not None
-        # Plain ASCII words can go straight to the BPE model if a probe shows that the ids agree.
-        probes = (" Probing", " a", "Unlikeliest", "x")
+        # Plain Latin words can go straight to the BPE model if a probe shows that the ids agree.
+        probes = (" Probing", " a", "Unlikeliest", "x", " Élève", "ñandú")
         self.direct = all(self._word(w) == self._encode(w) for w in probes)
 
     @staticmethod
@@ -50,18 +55,23 @@ class PieceIds(dict):
         return self._value(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
     def _word(self, piece: str):
-        word = piece.strip(" ").lower() if self.lower else piece.replace(" ", "Ġ")
+        word = piece.strip(" ").lower() if self.lower else piece
+        if not word.isascii() or word[0] == " ":
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
         return self._value([t.id for t in self.tokenizer.model.tokenize(word)])
 
     def __missing__(self, key: str):
         first, bare = key[:1], key[1:]
-        if len(key) > 2 and key[-1] in ".,;:!?" and key[-2].lower()[-1].isalpha():
-            ids = self[key[:-1]] + self["\0" + key[-1]]
+        word = key.rstrip(_MARKS) if key[-1:] in _MARKS else key
+        if 1 < len(word) < len(key) and word[-1].lower()[-1].isalpha():
+            ids = self[word] + self["\0" + key[len(word) :]]
         elif first == "\n" and bare[:1].isalpha():
             ids = self["\0\n"] + self["\0" + bare]
         else:
             piece = bare if first == "\0" else key if first == "\n" else " " + key
-            plain = self.direct and piece.isascii() and piece[piece[:1] == " " :].isalpha()
+            letters = piece[piece[:1] == " " :]
+            # Letters below U+0250 are in composed form already; one of them isn't a single letter in lower case.
+            plain = self.direct and letters.isalpha() and (letters.isascii() or max(letters) < "\u0250" and "\u0130" not in letters)
             ids = self._word(piece) if plain else self._encode(piece)
         if len(key) <= _LONGEST_KEPT:
             if len(self) >= _KEPT_PIECES:

@@ -84,7 +84,7 @@ def _alike(a: frozenset, b: frozenset) -> bool:
 def test_pieces_give_the_tokenizers_ids(name):
     path, whole = _tokenizer(name)
     pieces, lengths, draw = PieceIds(path), PieceLengths(path), random.Random(5)
-    parts = ["a", "Word", "'s", "é", "́", " ", "  ", "\n", "\n\n", "\t", ".", "!!", "12", "\x1c", "\x85", "中", "\0", "İ", "<|endoftext|>"]
+    parts = ["a", "Word", "'s", "é", "́", " ", "  ", "\n", "\n\n", "\t", ".", "!!", "12", "\x1c", "\x85", "中", "\0", "İ", "<|endoftext|>", "Éßª", "\u212b", "***", ",&"]
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
         ids = whole.encode(text, add_special_tokens=False).ids
