@@ -69,10 +69,10 @@ def fit_tree(vectors: np.ndarray, branches: int = BRANCHES, leaf_size: int = LEA
     return root, next(leaves)
 
 
-def leaf_order(root: Node, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves for a unit vector, best bin first."""
+def leaf_order(root: Node, query: np.ndarray, visits: int, held: dict[int, int] | None = None, least: int = 0) -> list[int]:
+    """The first ``visits`` leaves for a unit vector, best bin first; more until they hold ``least`` vectors by ``held``."""
     queue, count, found = [(0.0, 0, root)], 1, []
-    while queue and len(found) < visits:
+    while queue and (len(found) < visits or least > 0):
         node = heapq.heappop(queue)[2]
         while node.children:
             near = node.centres @ query
@@ -83,6 +83,7 @@ def leaf_order(root: Node, query: np.ndarray, visits: int) -> list[int]:
                     count += 1
             node = node.children[best]
         found.append(node.leaf)
+        least -= held.get(node.leaf, 0) if held else 0
     return found
 
 
@@ -137,25 +138,29 @@ def search(vectors: DataFrame, is_query, k: int = 5, recall: float = TARGET_RECA
     """The ``k`` nearest found for each row that ``is_query`` selects, among all other rows.
 
     Returns ``query_id, rank, vec_id, score``, the cosine in double precision.
-    Vectors that :func:`usable` leaves out take no part; a query without
-    candidates has no rows. ``vec_id`` is expected to be unique.
+    Vectors that :func:`usable` leaves out take no part, nor do those of another
+    length than most (of equally frequent lengths, the greatest). A query has
+    fewer than ``k`` rows only if there are fewer candidates. ``vec_id`` is
+    expected to be unique.
     """
     spark = vectors.sparkSession
     vectors = usable(vectors)
-    total = vectors.count()
-    if not total:
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    usual = lengths.orderBy(F.desc("n"), F.desc("length")).first()
+    if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    vectors, total = vectors.where(F.size("embedding") == usual["length"]), usual["n"]
     draw = F.pmod(F.xxhash64("vec_id", F.lit("tree")), F.lit(1 << 30))
     sample = vectors.where(draw <= int(min(1.0, SAMPLE_VECTORS / total) * (1 << 30))).limit(2 * SAMPLE_VECTORS).toPandas()
     points = _unit(_matrix(sample["embedding"])) if len(sample) else np.zeros((0, 1))
     tree, leaves = fit_tree(points)
     shared = spark.sparkContext.broadcast(tree)
 
-    @F.pandas_udf("array<int>")
-    def order_of(rows: pd.Series, visits: pd.Series) -> pd.Series:
-        return pd.Series([leaf_order(shared.value, v, n) for v, n in zip(_unit(_matrix(rows)), visits)] if len(rows) else [], dtype=object)
+    @F.pandas_udf("int")
+    def leaf_of(rows: pd.Series) -> pd.Series:
+        return pd.Series([leaf_order(shared.value, v, 1)[0] for v in _unit(_matrix(rows))] if len(rows) else [], dtype="int32")
 
-    filed = stage(vectors.withColumn("leaf", order_of("embedding", F.lit(1))[0]), "filed-vectors")
+    filed = stage(vectors.withColumn("leaf", leaf_of("embedding")), "filed-vectors")
     visits = leaves
     if len(sample):
         probes = sample.sort_values("vec_id").sample(min(len(sample), CALIBRATION_QUERIES), random_state=0)
@@ -165,6 +170,13 @@ def search(vectors: DataFrame, is_query, k: int = 5, recall: float = TARGET_RECA
         if reached:
             visits = reached[min(len(reached) - 1, int(np.ceil(recall * len(reached))) - 1)]
 
+    # Leaves are no more than the vectors of the sample. A query's own vector may be among those held.
+    held = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}
+
+    @F.pandas_udf("array<int>")
+    def leaves_of(rows: pd.Series) -> pd.Series:
+        return pd.Series([leaf_order(shared.value, v, visits, held, k + 1) for v in _unit(_matrix(rows))] if len(rows) else [], dtype=object)
+
     # A leaf's vectors are dealt to parts of bounded size; a query visits all parts of its leaves.
     parts = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("parts"))
     rows = filed.join(parts, "leaf").select(
@@ -175,7 +187,7 @@ def search(vectors: DataFrame, is_query, k: int = 5, recall: float = TARGET_RECA
         .select(
             F.col("vec_id").alias("query_id"),
             F.col("embedding").alias("query"),
-            F.explode(order_of("embedding", F.lit(visits))).alias("leaf"),
+            F.explode(leaves_of("embedding")).alias("leaf"),
         )
         .join(parts, "leaf")
         .select(

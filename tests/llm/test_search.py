@@ -64,3 +64,15 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert len(pairs) == len(expected) and len(pairs & expected) >= 0.9 * len(expected)
     assert (0, 2200) in pairs
     assert neighbours.search(df.limit(0), F.col("vec_id") % 50 == 0).collect() == []
+
+
+def test_every_query_gets_all_neighbours_there_are(spark):
+    draw = np.random.default_rng(3)
+    # Tight groups of three vectors, so that the nearest leaf holds fewer than twenty others.
+    vectors = [(i, (np.eye(40)[i // 3] + 0.001 * draw.normal(size=40)).tolist()) for i in range(120)]
+    other_lengths = [(500, [1.0, 2.0]), (501, [1.0])]
+    df = spark.createDataFrame(vectors + other_lengths, "vec_id long, embedding array<double>")
+    found = neighbours.search(df, F.lit(True), k=20, recall=0.01).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(120), 20)
+    few = neighbours.search(df.where("vec_id < 3"), F.lit(True)).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in few} == dict.fromkeys(range(3), 2)
