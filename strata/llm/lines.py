@@ -22,16 +22,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from strata.llm.blocks import compare_in_blocks
-from strata.llm.shingles import (
-    SIMILARITY, Overlaps, WordNumbers, first_of_each, set_keys, similar, word_sets,
-)
+from strata.llm.shingles import SIMILARITY, Overlaps, distinct_words, first_of_each, set_keys, word_sets
 from strata.llm.staging import stage
-from strata.llm.words import in_slices, split_words
+from strata.llm.words import hashed_words, in_slices
 from strata.sources import read_table
 
 
@@ -51,10 +50,9 @@ def _word_counts(docs: DataFrame) -> np.ndarray:
     """How often the words of each counter occur in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, counts = WordNumbers({}), np.zeros(1 << COUNTERS_BITS, np.int64)
+        counts = np.zeros(1 << COUNTERS_BITS, np.int64)
         for batch in in_slices(batches):
-            words, _, found = word_sets([[w for t in batch.column(0).to_pylist() for w in split_words(t)]], numbers)
-            np.add.at(counts, _counter(words), found)
+            np.add.at(counts, _counter(hashed_words(batch.column(0))[0]), 1)
         used = np.flatnonzero(counts)
         yield from in_slices([pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])], 100_000)
 
@@ -77,16 +75,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     counts = docs.sparkSession.sparkContext.broadcast(_word_counts(docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers({})
         for batch in in_slices(batches):
-            places, texts, records = [], [], []
-            for doc_id, text, copy in zip(*(c.to_pylist() for c in batch.columns)):
-                for line_no, line in enumerate((text or "").split("\n"), copy << NEXT_COPY_BITS):
-                    if words := split_words(line):
-                        places.append((doc_id, line_no))
-                        texts.append(line)
-                        records.append(words)
-            codes, sizes, _ = word_sets(records, numbers, lambda words: counts.value[_counter(words)])
+            doc_ids, texts, copies = batch.columns
+            cut = pc.split_pattern(texts, "\n")
+            lines, row = cut.flatten(), pc.list_parent_indices(cut).to_numpy()
+            words, lengths = hashed_words(lines)
+            filled = np.flatnonzero(lengths)
+            line_no = (copies.to_numpy()[row] << NEXT_COPY_BITS) + np.arange(len(row)) - np.searchsorted(row, row)
+            codes, sizes, _ = distinct_words(words, lengths[filled], lambda words: counts.value[_counter(words)])
             high, low = set_keys(codes, sizes)
             # Similar sets differ from each other in a fifth of their words at most; sets of less than four are similar only if they are equal.
             prefix = first_of_each(codes, sizes, np.where(sizes >= 4, sizes // 5 + 1, 0))
@@ -95,8 +91,8 @@ def _lines(docs: DataFrame) -> DataFrame:
             prefix = pa.ListArray.from_arrays(prefix.offsets, pa.array(rarest, mask=counts.value[_counter(rarest)] == 1))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([p[0] for p in places], pa.int64()), pa.array([p[1] for p in places], pa.int64()),
-                    pa.array(texts, pa.string()), pa.array(high), pa.array(low), pa.array(sizes, pa.int32()),
+                    doc_ids.take(pa.array(row[filled])), pa.array(line_no[filled]), lines.take(pa.array(filled)),
+                    pa.array(high), pa.array(low), pa.array(sizes, pa.int32()),
                     *map(pa.array, _signatures(codes, sizes)), prefix,
                 ],
                 names=["doc_id", "line_no", "line", "high", "low", "n", "s", "t", "prefix"],
@@ -108,10 +104,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 @F.pandas_udf(BooleanType())
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    texts = [split_words(line) for pair in zip(a, b) for line in pair]
-    codes, sizes, _ = word_sets(texts, WordNumbers({}))
-    sets = np.split(codes, np.cumsum(sizes)[:-1])
-    return pd.Series([similar(x, y) for x, y in zip(sets[::2], sets[1::2])], dtype=bool)
+    (left, n, _), (right, m, _) = (distinct_words(*hashed_words(pa.array(lines, pa.string()))) for lines in (a, b))
+    pair = np.concatenate([np.repeat(np.arange(len(a)), n), np.repeat(np.arange(len(a)), m)])
+    words = np.concatenate([left, right])
+    order = np.lexsort((words, pair))
+    words, pair = words[order], pair[order]
+    common = np.bincount(pair[1:][(words[1:] == words[:-1]) & (pair[1:] == pair[:-1])], minlength=len(a))
+    return pd.Series(100 * common >= SIMILARITY * (n + m - common))
 
 
 def _texts(places: DataFrame, lines: DataFrame) -> DataFrame:

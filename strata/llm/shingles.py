@@ -99,22 +99,30 @@ def shingle_sets(records: list[list[bytes]], numbers: WordNumbers) -> tuple[np.n
     return codes[new], np.bincount(owner[new], minlength=len(records))
 
 
+def distinct_words(
+    words: np.ndarray, lengths: np.ndarray, rarity: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of each record, given the words of all records behind each other: see :func:`word_sets`."""
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    order = np.argsort(words)
+    order = order[np.argsort((owner << 31 | rarity(words) if rarity else owner)[order], kind="stable")]
+    words, owner = words[order], owner[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
+    starts = np.flatnonzero(new)
+    return words[new], np.bincount(owner[new], minlength=len(lengths)), np.diff(np.append(starts, len(words)))
+
+
 def word_sets(
     records: list[list[bytes]], numbers: WordNumbers, rarity: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of all records behind each other as signed 64-bit numbers, each record's set size, and how often each word occurs in it.
 
-    Words ascend by what ``rarity`` returns for them, where given, and then by number.
+    Words ascend by what ``rarity`` returns for them, 31 bits at most, where given, and then by number.
     """
     lengths = np.fromiter(map(len, records), np.int64, len(records))
     words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(records)), np.uint64, int(lengths.sum())).astype(np.int64)
-    owner = np.repeat(np.arange(len(records)), lengths)
-    order = np.lexsort((words, rarity(words), owner) if rarity else (words, owner))
-    words, owner = words[order], owner[order]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
-    starts = np.flatnonzero(new)
-    return words[new], np.bincount(owner[new], minlength=len(records)), np.diff(np.append(starts, len(words)))
+    return distinct_words(words, lengths, rarity)
 
 
 def set_keys(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,9 +181,3 @@ class Overlaps:
             found = [self.owner[i:j] for i, j in zip(begin[start:stop], end[start:stop]) if j > i]
             common = np.concatenate(found) if found else self.owner[:0]
             yield int(stop - start), np.bincount(common, minlength=len(self.sizes))
-
-
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two non-empty sets reach the similarity exactly."""
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return bool(len(a) and len(b)) and 100 * common >= SIMILARITY * (len(a) + len(b) - common)
