@@ -7,18 +7,22 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import neighbours, search
+from strata.llm import neighbours, search, words
+from strata.llm.words import hashed_words, split_words
 
 
 def test_search_equals_exhaustive_scoring_of_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(search, "DENSE_WORDS", 6)
     monkeypatch.setattr(search, "BATCH_WORDS", 700)
+    monkeypatch.setattr(search, "SHARD_DOCS", 90)
+    monkeypatch.setattr(search, "BLOCK_DOCS", 4)
     draw = random.Random(1)
-    words = [f"w{i}" for i in range(150)]
-    texts = [" ".join(draw.choices(words, [1 / (i + 1) for i in range(150)], k=draw.randint(1, 90))) for _ in range(300)]
+    vocabulary = [f"w{i}" for i in range(150)]
+    texts = [" ".join(draw.choices(vocabulary, [1 / (i + 1) for i in range(150)], k=draw.randint(1, 90))) for _ in range(300)]
     texts += texts[:40]  # copies have equal scores
     bags = [Counter(t.split()) for t in texts]
     df = Counter(w for bag in bags for w in bag)
@@ -76,3 +80,18 @@ def test_every_query_gets_all_neighbours_there_are(spark):
     assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(120), 20)
     few = neighbours.search(df.where("vec_id < 3"), F.lit(True)).groupBy("query_id").count().collect()
     assert {r["query_id"]: r["count"] for r in few} == dict.fromkeys(range(3), 2)
+
+
+def test_hashed_words_are_those_of_the_splitter():
+    texts = ["Apple  pear\tAPPLE", None, "", " \n", "é É x", "last", "first" * 9, "a\x1cb  c"]
+    hashes, counts = hashed_words(pa.array(["left out", *texts])[1:])
+    found = [w for t in texts for w in split_words(t)]
+    assert counts.tolist() == [len(split_words(t)) for t in texts]
+    assert len(set(zip(found, hashes.tolist()))) == len(set(found)) == len(set(hashes.tolist()))
+
+
+def test_words_are_hashed_alike_across_blocks(monkeypatch):
+    text = pa.array(["one two three " * 40 + "x" * 300, "two"])
+    whole = hashed_words(text)[0]
+    monkeypatch.setattr(words, "_BYTES_AT_ONCE", 16)
+    assert hashed_words(text)[0].tolist() == whole.tolist()
