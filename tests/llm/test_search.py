@@ -20,6 +20,7 @@ def test_search_equals_exhaustive_scoring_of_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(search, "BATCH_WORDS", 700)
     monkeypatch.setattr(search, "SHARD_DOCS", 90)
     monkeypatch.setattr(search, "BLOCK_DOCS", 4)
+    monkeypatch.setattr(search, "SCORED_WORDS", 900)
     draw = random.Random(1)
     vocabulary = [f"w{i}" for i in range(150)]
     texts = [" ".join(draw.choices(vocabulary, [1 / (i + 1) for i in range(150)], k=draw.randint(1, 90))) for _ in range(300)]
