@@ -7,10 +7,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import joins, recommend, suggest as ops
+from strata.operators import joins, products, recommend, suggest as ops
 from strata.plans import suggest
 from strata.sources.versions import read_current
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 
 JOBS = {
     "item_ratings": suggest.item_ratings,
@@ -71,3 +71,25 @@ def test_hub_account_equals_brute_force(spark, monkeypatch):
             ways[account, other] = ways.get((account, other), 0) + 1
     expected = {(a, w, n) for (a, w), n in ways.items() if n >= 2}
     assert expected and {tuple(r) for r in ops.follow_suggestions(follows).collect()} == expected
+
+
+# Ratings made up for the tests.
+RATED = [(u, i, 1 + (u + i) % 2, 0.5 * (1 + (u * i) % 9), 0.5 * (3 + u % 4)) for u in range(40) for i in range(60) if (u * 7 + i * i) % 11 < 2] + [(3, None, 1, 2.0, 2.0)]
+
+
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Rated items and their co-occurrence, with limits that need several blocks of each."""
+    monkeypatch.setattr(products, "BLOCK_CELLS", 50)
+    monkeypatch.setattr(products, "BLOCK_RATINGS", 100)
+    items = spark.createDataFrame(RATED, "user_id long, item_id long, c int, p double, s double")
+    return items, recommend.item_cooccurrence(items)
+
+
+@pytest.mark.parametrize("weight", ["p", "s"])
+def test_products_are_summed_before_anything_is_shuffled(small_blocks, weight):
+    scores = recommend.scores(*small_blocks, weight)
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("MapInArrow") and "Join" not in plan.split("Aggregate")[0]
+    expected = recommend.sum_scores(recommend.partial_scores(*small_blocks, weight))
+    assert rows_of_spark(scores) == rows_of_spark(expected)
