@@ -9,20 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import first_of_each, multiplying_join
-from strata.operators.recommend import partial_scores
+from strata.operators.products import block_scores
 
 LIST_LENGTH = 10
 
 
-def unrated_scores(items: DataFrame, cooc: DataFrame) -> DataFrame:
+def unrated_scores(items: DataFrame, cooc: DataFrame, best: int | None = None, reached: DataFrame | None = None) -> DataFrame:
     """``user_id, item_id, score`` of the items that a user hasn't rated.
 
-    Rated items are marked in the aggregate that sums the scores, so the scores aren't joined with them afterwards.
+    Where only high scores are needed, ``best`` or ``reached`` leave out others before they are
+    written or shuffled: see :func:`strata.operators.products.block_scores`.
     """
-    partials = partial_scores(items, cooc).select("user_id", "item_id", "partial", F.lit(False).alias("rated"))
-    rated = items.select("user_id", "item_id", F.lit(0.0).alias("partial"), F.lit(True).alias("rated"))
-    summed = partials.union(rated).groupBy("user_id", "item_id").agg(F.sum("partial").alias("score"), F.max("rated").alias("rated"))
-    return summed.where(~F.col("rated")).drop("rated")
+    return block_scores(items, cooc, "p", unrated=True, best=best, reached=reached)
 
 
 def top_recommendations(unrated: DataFrame, n: int = LIST_LENGTH) -> DataFrame:

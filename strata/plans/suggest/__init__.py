@@ -32,7 +32,7 @@ def top_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | Non
     root, inputs = work_dir(spark, "top_recommendations", out_dir=out_dir), input_paths(tables_dir, "ratings")
     items = recommend.user_items(_rated(spark, tables_dir))
     cooc = persist_table(spark, recommend.item_cooccurrence(items), f"{root}/cooccurrence", inputs)
-    best = ops.top_recommendations(ops.unrated_scores(items, cooc))
+    best = ops.top_recommendations(ops.unrated_scores(items, cooc, best=ops.LIST_LENGTH))
     return persist_table(spark, best, f"{root}/recommendations", inputs)
 
 

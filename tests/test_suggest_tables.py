@@ -93,3 +93,16 @@ def test_products_are_summed_before_anything_is_shuffled(small_blocks, weight):
     assert plan.startswith("MapInArrow") and "Join" not in plan.split("Aggregate")[0]
     expected = recommend.sum_scores(recommend.partial_scores(*small_blocks, weight))
     assert rows_of_spark(scores) == rows_of_spark(expected)
+
+
+def test_scores_of_chosen_users_equal_those_of_all(small_blocks):
+    items, cooc = small_blocks
+    chosen = F.col("user_id") % 10 == 7
+    assert rows_of_spark(recommend.scores(items.where(chosen), cooc)) == rows_of_spark(recommend.scores(items, cooc).where(chosen))
+
+
+def test_only_the_best_scores_leave_a_block(small_blocks):
+    unrated = ops.unrated_scores(*small_blocks)
+    best = ops.unrated_scores(*small_blocks, best=1)
+    assert best.count() < unrated.count()
+    assert rows_of_spark(ops.top_recommendations(best, 1)) == rows_of_spark(ops.top_recommendations(unrated, 1))
