@@ -42,14 +42,18 @@ def without_held_items(rated: DataFrame, held: DataFrame) -> DataFrame:
     return rated.join(held, "user_id", "left").where(kept).drop("held_item")
 
 
-def held_item_positions(unrated: DataFrame, held: DataFrame, hit: int = LIST_LENGTH) -> DataFrame:
+def held_item_scores(items: DataFrame, cooc: DataFrame, held: DataFrame) -> DataFrame:
+    """``user_id, item_id, score`` of each user's held item, where it has a score."""
+    asked = items.join(held, "user_id").select("user_id", "p", F.col("item_id").alias("item_a"), F.col("held_item").alias("item_b"))
+    return asked.join(cooc, ["item_a", "item_b"]).groupBy("user_id", F.col("item_b").alias("item_id")).agg(F.sum(F.col("p") * F.col("n")).alias("score"))
+
+
+def held_item_positions(reached: DataFrame, held: DataFrame, hit: int = LIST_LENGTH) -> DataFrame:
     """``user_id, held_item, position, hit``: the place of each held item among the user's unrated items.
 
-    Places are found by counting the better ones, so no user's items are sorted. Items without a score have no place.
+    ``reached`` has the unrated items up to the held one, so that places are found by counting. Items without a score have no place.
     """
-    own = unrated.join(held, "user_id").where("item_id = held_item").select("user_id", "held_item", F.col("score").alias("own"))
-    better = (F.col("score") > F.col("own")) | ((F.col("score") == F.col("own")) & (F.col("item_id") <= F.col("held_item")))
-    placed = unrated.join(own, "user_id").where(better).groupBy("user_id").agg(F.count(F.lit(1)).alias("position"))
+    placed = reached.groupBy("user_id").agg(F.count(F.lit(1)).alias("position"))
     return held.join(placed, "user_id", "left").select(
         "user_id", "held_item", "position", F.coalesce(F.col("position") <= hit, F.lit(False)).alias("hit")
     )

@@ -46,8 +46,9 @@ def recommend_holdout_test(spark: SparkSession, tables_dir: str, out_dir: str |
     held = persist_table(spark, ops.latest_items(rated), f"{root}/held_items", inputs)
     items = persist_table(spark, recommend.user_items(ops.without_held_items(rated, held)), f"{root}/items", inputs)
     cooc = persist_table(spark, recommend.item_cooccurrence(items), f"{root}/cooccurrence", inputs)
-    unrated = persist_table(spark, ops.unrated_scores(items, cooc), f"{root}/scores", inputs)
-    positions = persist_table(spark, ops.held_item_positions(unrated, held), f"{root}/positions", inputs)
+    own = persist_table(spark, ops.held_item_scores(items, cooc, held), f"{root}/held_scores", inputs)
+    reached = ops.unrated_scores(items, cooc, reached=own)
+    positions = persist_table(spark, ops.held_item_positions(reached, held), f"{root}/positions", inputs)
     hits = F.avg(F.col("hit").cast("double")).alias("hit_share")
     persist_table(spark, positions.agg(F.count(F.lit(1)).alias("users"), hits), f"{root}/hit_share", inputs)
     return positions

@@ -106,3 +106,11 @@ def test_only_the_best_scores_leave_a_block(small_blocks):
     best = ops.unrated_scores(*small_blocks, best=1)
     assert best.count() < unrated.count()
     assert rows_of_spark(ops.top_recommendations(best, 1)) == rows_of_spark(ops.top_recommendations(unrated, 1))
+
+
+def test_held_items_are_placed_without_lower_scores(spark, small_blocks):
+    unrated = ops.unrated_scores(*small_blocks)
+    own = unrated.groupBy("user_id").agg(F.max_by("item_id", F.col("item_id") % 7).alias("item_id")).join(unrated, ["user_id", "item_id"])
+    reached = ops.unrated_scores(*small_blocks, reached=own).groupBy("user_id").count()
+    ranked = ops.top_recommendations(unrated, 1000).join(own.select("user_id", "item_id"), ["user_id", "item_id"])
+    assert rows_of_spark(reached) == rows_of_spark(ranked.select("user_id", F.col("rnk").alias("count")))
