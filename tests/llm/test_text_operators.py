@@ -167,6 +167,20 @@ def test_near_duplicates_equal_brute_force(spark, tables_dir, rows):
     assert component[2] == 0 and component[8] == 7
 
 
+def test_every_row_links_whatever_its_id(spark):
+    one, two, chain = _text(1, 120), _text(2, 120), [_text(3, 120)]
+    for at in (10, 50, 90):
+        chain.append(_edited(chain[-1], at))
+    sets = [_shingles(t) for t in chain]
+    steps = [(a, b) for a in range(4) for b in range(a) if _alike(sets[a], sets[b])]
+    assert (3, 0) not in steps and {(1, 0), (2, 1), (3, 2)} <= set(steps)
+    # Two different texts have the id 5, and the chain's middle has none.
+    texts = [(5, one), (5, two), (3, _edited(one, 60)), (4, _edited(two, 60)), (8, chain[0]), (None, chain[1]), (None, chain[2]), (9, chain[3])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = Counter((r["doc_id"], r["component_id"]) for r in found.collect())
+    assert got == Counter([(5, 3), (5, 4), (3, 3), (4, 4), (8, 8), (None, 8), (None, 8), (9, 8)])
+
+
 def test_one_of_repeated_rows_stays(spark):
     long = _text(1, 120)
     texts = [(5, long), (3, _edited(long, 60)), (7, _text(2, 40)), (7, _text(3, 40)), (8, ""), (9, None), (None, _text(4, 40)), (None, long)]
