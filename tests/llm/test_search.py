@@ -51,6 +51,16 @@ def test_search_finds_the_document_that_shares_words(spark):
     assert [(r["query_id"], r["rank"], r["doc_id"]) for r in found] == [(0, 1, 1)]
 
 
+def test_a_task_returns_only_the_best_of_all_documents_it_reads(spark, monkeypatch):
+    monkeypatch.setattr(search, "SCORED_WORDS", 50)
+    docs = spark.createDataFrame([(i, f"two words {i % 7}") for i in range(2_000)], "doc_id long, text string").coalesce(1)
+    asked = np.sort(hashed_words(pa.array(["two words"]))[0])
+    queries = search.Queries(np.array([0, 1]), np.array([2, 2]), np.tile(asked, 2), asked, np.array([2_000, 2_000]), 2_000)
+    shared, least = (spark.sparkContext.broadcast(v) for v in (queries, np.zeros(2)))
+    found = search._best_of_shards(search._coded(docs), shared, 3.0, 10, least).collect()
+    assert sorted((r["query_id"], r["doc_id"]) for r in found) == [(q, d) for q in (0, 1) for d in range(11) if d != q]
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     random_vectors = np.random.default_rng(0)
     centres = random_vectors.normal(size=(12, 8))
