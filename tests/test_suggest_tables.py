@@ -114,3 +114,10 @@ def test_held_items_are_placed_without_lower_scores(spark, small_blocks):
     reached = ops.unrated_scores(*small_blocks, reached=own).groupBy("user_id").count()
     ranked = ops.top_recommendations(unrated, 1000).join(own.select("user_id", "item_id"), ["user_id", "item_id"])
     assert rows_of_spark(reached) == rows_of_spark(ranked.select("user_id", F.col("rnk").alias("count")))
+
+
+def test_blocks_copy_little_of_large_tables():
+    cells, ratings, best = 90_000_000, 6_000_000, 6_000_000
+    users, items = products._block_counts(cells, ratings + best, ratings, 24)
+    assert users * items >= 24 and cells / items <= products.BLOCK_CELLS
+    assert users * cells + items * (ratings + best) < 4 * cells
